@@ -79,13 +79,19 @@ def _tagged(kind: str, values: Column) -> Column:
 
 
 def entity_array(kinds: Sequence[str], dictionary: EmojiDictionary | None = None,
-                 needles: Sequence[str] = PHOTO_NEEDLES, url_col: str = "_urls") -> Column:
+                 needles: Sequence[str] = PHOTO_NEEDLES, url_col: str = "_urls",
+                 with_post: bool = False) -> Column:
     """``array<struct<kind, key, cp>>`` of a post's entities of ``kinds``.
 
     Emoji appear as candidate characters with ``cp`` set and no key; the
     dictionary join fills the key.  ``url_col`` must hold ``urls(text)``.
+    ``with_post`` adds one ``('post', '')`` element, so that post volume is
+    counted in the same pass as the mentions.
     """
     parts = []
+    if with_post:
+        parts.append(F.array(F.struct(F.lit("post").alias("kind"), F.lit("").alias("key"),
+                                      F.lit(None).cast("int").alias("cp"))))
     u = F.col(url_col)
     if "hashtag" in kinds:
         parts.append(_tagged("hashtag", hashtags("text")))
@@ -106,21 +112,24 @@ def entity_array(kinds: Sequence[str], dictionary: EmojiDictionary | None = None
                                F.ascii(c).alias("cp"))))
     if not parts:
         raise ValueError("no entity kind selected")
+
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
 def all_entity_mentions(posts: DataFrame, dictionary: EmojiDictionary | None = None,
                         kinds: Sequence[str] = KINDS, needles: Sequence[str] = PHOTO_NEEDLES,
-                        keep: Sequence[str] = (ID, TS)) -> DataFrame:
+                        keep: Sequence[str] = (ID, TS), with_post: bool = False) -> DataFrame:
     """Mentions of every selected kind in one pass over the posts.
 
     The URL regex runs once per post and feeds the url, domain and photo
     kinds; emoji candidates are resolved by one left join, so the posts are
-    scanned once whatever the number of kinds.
+    scanned once whatever the number of kinds.  ``with_post`` adds one row of
+    kind ``post`` (key '') per post.
     """
     kinds = [k for k in KINDS if k in kinds]
     with_urls = posts.select(*keep, "text", urls("text").alias("_urls"))
-    exploded = with_urls.select(*keep, F.inline(entity_array(kinds, dictionary, needles)))
+    exploded = with_urls.select(*keep, F.inline(entity_array(kinds, dictionary, needles,
+                                                             with_post=with_post)))
     if "emoji" not in kinds:
         return exploded.select(*keep, "kind", "key")
     lookup = dictionary.lookup()
