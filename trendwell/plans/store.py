@@ -128,8 +128,8 @@ class TrendStore:
             ranked = rank_counts(full, k=self.k).withColumn("batch_id", F.lit(batch_id).cast("long"))
             ranked.write.mode("overwrite").partitionBy("batch_id").parquet(self.table("topk"))
             if snapshot_dir:
-                from trendwell.sinks.snapshots import write_snapshots
-                write_snapshots(rank_counts(full), snapshot_dir)
+                from trendwell.sinks.snapshots import write_snapshot_set
+                write_snapshot_set(rank_counts(full), snapshot_dir)
         commit = spark.range(1).select(
             F.lit(lo).cast("timestamp").alias("first_window"),
             F.lit(hi).cast("timestamp").alias("last_window"),

@@ -39,6 +39,26 @@ def write_lines(lines: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("kind", "window").text(path))
 
 
+def write_snapshot_set(ranked: DataFrame, path: str) -> None:
+    """Write ``<path>/lines`` (a table of the lines) and ``<path>/text`` (the outputs).
+
+    Both are partitioned by kind and window, so rewriting a window replaces
+    its lines in both.  The table keeps keys with line breaks intact, which
+    the text outputs cannot.
+    """
+    lines = snapshot_lines(ranked)
+    (lines.withColumn("window", F.unix_millis("window_start"))
+     .write.mode("overwrite").partitionBy("kind", "window").parquet(f"{path}/lines"))
+    write_lines(lines, f"{path}/text")
+
+
+def read_snapshot_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines table of a snapshot set: ``kind, window_start, rank, line``."""
+    rows = spark.read.schema(
+        "window_start timestamp, rank int, line string, kind string, window long").parquet(f"{path}/lines")
+    return rows.select("kind", "window_start", "rank", "line")
+
+
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Read every output back: ``kind, window_start, rank, line, key, n, well_formed``.
 
