@@ -80,11 +80,12 @@ def _tagged(kind: str, values: Column) -> Column:
 
 def entity_array(kinds: Sequence[str], dictionary: EmojiDictionary | None = None,
                  needles: Sequence[str] = PHOTO_NEEDLES, url_col: str = "_urls",
-                 with_post: bool = False) -> Column:
+                 host_col: str = "_hosts", with_post: bool = False) -> Column:
     """``array<struct<kind, key, cp>>`` of a post's entities of ``kinds``.
 
     Emoji appear as candidate characters with ``cp`` set and no key; the
-    dictionary join fills the key.  ``url_col`` must hold ``urls(text)``.
+    dictionary join fills the key.  ``url_col`` must hold ``urls(text)`` and
+    ``host_col`` their non-empty hosts.
     ``with_post`` adds one ``('post', '')`` element, so that post volume is
     counted in the same pass as the mentions.
     """
@@ -98,7 +99,7 @@ def entity_array(kinds: Sequence[str], dictionary: EmojiDictionary | None = None
     if "url" in kinds:
         parts.append(_tagged("url", F.filter(u, is_secure_url)))
     if "domain" in kinds or "photo" in kinds:
-        h = hosts(u)
+        h = F.col(host_col)
         if "domain" in kinds:
             parts.append(_tagged("domain", h))
         if "photo" in kinds:
@@ -128,8 +129,9 @@ def all_entity_mentions(posts: DataFrame, dictionary: EmojiDictionary | None = N
     """
     kinds = [k for k in KINDS if k in kinds]
     with_urls = posts.select(*keep, "text", urls("text").alias("_urls"))
-    exploded = with_urls.select(*keep, F.inline(entity_array(kinds, dictionary, needles,
-                                                             with_post=with_post)))
+    with_hosts = with_urls.select(*keep, "text", "_urls", hosts(F.col("_urls")).alias("_hosts"))
+    exploded = with_hosts.select(*keep, F.inline(entity_array(kinds, dictionary, needles,
+                                                              with_post=with_post)))
     if "emoji" not in kinds:
         return exploded.select(*keep, "kind", "key")
     lookup = dictionary.lookup()

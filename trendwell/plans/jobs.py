@@ -24,7 +24,7 @@ from trendwell.sources.catalog import (
     emoji_dictionary as build_dictionary, emoji_dictionary_rejects as rejects,
     load_emoji_dictionary, read_emoji_catalog,
 )
-from trendwell.sources.statuses import load_posts as write_posts, read_statuses
+from trendwell.sources.statuses import load_posts as write_posts, read_statuses, spread
 
 
 def table(tables: str, name: str) -> str:
@@ -87,7 +87,7 @@ def all_entity_mentions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def distinct_urls_per_post(spark: SparkSession, tables: str) -> DataFrame:
-    return m.distinct_urls_per_post(_statuses(spark, tables))
+    return m.distinct_urls_per_post(spread(_statuses(spark, tables)))
 
 
 def emoji_counts_per_post(spark: SparkSession, tables: str) -> DataFrame:
@@ -272,7 +272,7 @@ def load_posts(spark: SparkSession, tables: str) -> DataFrame:
 def _ingest(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     prepare(spark)
     run = new_run_dir(spark, "ingest")
-    lines = ld.read_landed_lines(spark, table(tables, "landed_lines"))
+    lines = spread(ld.read_landed_lines(spark, table(tables, "landed_lines")))
     return ld.ingest_landed(spark, lines, f"{run}/posts", f"{run}/quarantine")
 
 

@@ -25,9 +25,10 @@ age of the store.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -38,6 +39,7 @@ from trendwell.operators.filters import filter_language
 from trendwell.operators.mentions import KINDS, all_entity_mentions
 from trendwell.operators.windows import rank_counts, windowed_counts
 from trendwell.sources.catalog import EmojiDictionary, load_emoji_dictionary
+from trendwell.sources.statuses import spread
 
 COUNTS = T.StructType(schemas.WINDOW_COUNTS.fields + [T.StructField("batch_id", T.LongType())])
 TOPK = T.StructType(schemas.WINDOW_COUNTS.fields + [T.StructField("rank", T.IntegerType()),
@@ -105,26 +107,35 @@ class TrendStore:
         its partitions with the same rows.
         """
         spark = self.spark
-        english = filter_language(statuses)
+        english = spread(filter_language(statuses))
         mentions = all_entity_mentions(english, dictionary, self.kinds, with_post=True)
         counts = windowed_counts(mentions, self.seconds).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        # The batch's window span is observed while writing, without a second job.
+        span = Observation(f"span-{batch_id}-{uuid.uuid4().hex}")
+        counts = counts.observe(span, F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
         counts.write.mode("overwrite").partitionBy("batch_id").parquet(self.table("counts"))
 
         mine = self._read("counts", COUNTS).where(F.col("batch_id") == batch_id)
-        span = mine.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
-        lo, hi = span["lo"], span["hi"]
+        lo, hi = span.get.get("lo"), span.get.get("hi")
         if lo is not None:
             commits = self._read("commits", COMMITS)
             overlapping = [r["batch_id"] for r in commits.where(
                 (F.col("batch_id") < batch_id) & (F.col("first_window") <= F.lit(hi))
                 & (F.col("last_window") >= F.lit(lo))).select("batch_id").distinct().collect()]
-            touched = mine.where(F.col("kind") != "post").select("window_start", "kind").distinct()
-            history = self._read("counts", COUNTS).where(
-                F.col("batch_id").isin([batch_id, *overlapping])
-                & F.col("window_start").between(F.lit(lo), F.lit(hi)) & (F.col("kind") != "post"))
-            full = (history.join(touched, ["window_start", "kind"], "left_semi")
-                    .groupBy("window_start", "window_end", "kind", "key")
-                    .agg(F.sum("n").cast("long").alias("n")))
+            own = mine.where(F.col("kind") != "post").drop("batch_id")
+            if overlapping:
+                # Earlier batches hold counts for some of these windows: add them in.
+                touched = own.select("window_start", "kind").distinct()
+                earlier = self._read("counts", COUNTS).where(
+                    F.col("batch_id").isin(overlapping)
+                    & F.col("window_start").between(F.lit(lo), F.lit(hi)) & (F.col("kind") != "post"))
+                full = (earlier.drop("batch_id").join(touched, ["window_start", "kind"], "left_semi")
+                        .unionByName(own)
+                        .groupBy("window_start", "window_end", "kind", "key")
+                        .agg(F.sum("n").cast("long").alias("n")))
+            else:
+                # Counts within one batch are already unique per window, kind and key.
+                full = own
             ranked = rank_counts(full, k=self.k).withColumn("batch_id", F.lit(batch_id).cast("long"))
             ranked.write.mode("overwrite").partitionBy("batch_id").parquet(self.table("topk"))
             if snapshot_dir:
