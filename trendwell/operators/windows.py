@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trendwell.functions.time import window_end, window_start
+from trendwell.session import ensure_checkpoint_dir
 
 
 def windowed_counts(mentions: DataFrame, seconds: int = 1, ts: str = "received_at",
@@ -60,12 +61,44 @@ def rank_window(group: Sequence[str], n: str = "n", key: str = "key") -> Window:
 def rank_counts(counts: DataFrame, group: Sequence[str] = ("window_start", "kind"),
                 k: int | None = None, n: str = "n", key: str = "key",
                 rank: str = "rank") -> DataFrame:
-    """Add a dense 1-based ``rank`` within ``group``; keep ranks up to ``k``.
+    """Add a 1-based ``rank`` within ``group`` without ties; keep ranks up to ``k``.
 
-    ``k=None`` keeps every row.
+    With a cut, Spark limits each group per task before the shuffle, so a
+    group never holds more than ``k`` rows per task.  Without one
+    (``k=None``) every row is kept and :func:`rank_all` ranks groups of any
+    size without sending a whole group to one task.
     """
+    if k is None:
+        return rank_all(counts, group, n, key, rank)
     ranked = counts.withColumn(rank, F.row_number().over(rank_window(group, n, key)))
-    return ranked if k is None else ranked.where(F.col(rank) <= k)
+    return ranked.where(F.col(rank) <= k)
+
+
+def rank_all(counts: DataFrame, group: Sequence[str], n: str = "n", key: str = "key",
+             rank: str = "rank") -> DataFrame:
+    """Rank every row within ``group`` (count descending, key ascending).
+
+    The rows are range-partitioned and sorted on the full ranking order, so
+    one large group is spread over several tasks.  Each row's position in
+    its task is fixed by a checkpoint; a group's rank offset in a task is the
+    number of its rows in earlier tasks, computed from a small per-task
+    summary.  ``(group, key)`` must be unique, which holds for counts.
+    """
+    spark = counts.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [*[F.col(g) for g in group], F.col(n).desc(), F.col(key).asc()]
+    placed = (counts.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_seq", F.monotonically_increasing_id())
+              .checkpoint())
+    spans = placed.groupBy("_part", *group).agg(F.min("_seq").alias("_first"),
+                                                F.count("*").alias("_rows"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    ranked = placed.join(offsets.select("_part", *group, "_first", "_before"), ["_part", *group])
+    ranked = ranked.withColumn(rank, (F.col("_seq") - F.col("_first") + F.col("_before") + 1).cast("int"))
+    return ranked.select(*counts.columns, rank)
 
 
 def top_k(ranked: DataFrame, k: int | None = 5, rank: str = "rank") -> DataFrame:

@@ -31,7 +31,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from trendwell import schemas
 from trendwell.operators import accumulate as acc
@@ -172,8 +171,8 @@ class TrendStore:
     def top_k(self) -> DataFrame:
         """The current kept rows of every window and kind."""
         rows = self._committed_rows("topk", TOPK)
-        latest = F.max("batch_id").over(Window.partitionBy("window_start", "kind"))
-        return (rows.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest"))
+        latest = rows.groupBy("window_start", "kind").agg(F.max("batch_id").alias("batch_id"))
+        return (rows.join(latest, ["window_start", "kind", "batch_id"], "left_semi")
                 .select("window_start", "window_end", "kind", "key", "n", "rank"))
 
     def leaderboard(self) -> DataFrame:

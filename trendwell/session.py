@@ -60,6 +60,12 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder if nothing else is set."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/trendwell/checkpoints")
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/trendwell/{label}-{uuid.uuid4().hex}"

@@ -6,8 +6,11 @@ saved them.  Outputs live under ``kind=<kind>/window=<epoch ms>/``, so a
 rewrite of one window replaces just that output (partition overwrite is
 dynamic).
 
-The ranking is hash-partitioned by (kind, window) and sorted within each
-task, so every output is written by one task, in one file, in rank order.
+The lines are range-partitioned on (kind, window, rank) and sorted within
+each task.  A window's output is therefore written by one task or, when it
+is large, by several consecutive tasks, each adding a part file; part files
+are named in task order, so reading an output's files in name order gives
+its lines in rank order.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from trendwell.session import ensure_checkpoint_dir
+
 LINE = r"(?s)\A\(([0-9]+),(.*)\)\z"
 
 
@@ -33,7 +38,8 @@ def write_snapshots(ranked: DataFrame, path: str) -> None:
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write ``kind, window_start, rank, line`` rows as one text output per kind and window."""
     lines = lines.withColumn("window", F.unix_millis("window_start"))
-    (lines.repartition("kind", "window")
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (lines.repartitionByRange(parts, "kind", "window", "rank")
      .sortWithinPartitions("kind", "window", "rank")
      .select("line", "kind", "window")
      .write.mode("overwrite").partitionBy("kind", "window").text(path))
@@ -62,18 +68,25 @@ def read_snapshot_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Read every output back: ``kind, window_start, rank, line, key, n, well_formed``.
 
-    ``rank`` is the line's position within its output, recovered from the
-    file's split offset and the read order within the split.
+    ``rank`` is the line's position within its output: its position within
+    its file split (splits are read in order), plus the lines of the
+    output's earlier files and splits, summed from a small per-split table.
     """
+    ensure_checkpoint_dir(spark)
     raw = spark.read.schema("value string, kind string, window long").text(path)
     raw = raw.select("value", "kind", "window",
                      F.col("_metadata.file_path").alias("_file"),
                      F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_seq"))
-    pos = Window.partitionBy("_file").orderBy("_block", "_seq")
-    parsed = raw.select(
+                     F.monotonically_increasing_id().alias("_seq")).checkpoint()
+    splits = raw.groupBy("kind", "window", "_file", "_block").agg(
+        F.min("_seq").alias("_first"), F.count("*").alias("_lines"))
+    earlier = (Window.partitionBy("kind", "window").orderBy("_file", "_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    placed = raw.join(splits, ["kind", "window", "_file", "_block"])
+    parsed = placed.select(
         "kind", F.timestamp_millis("window").alias("window_start"),
-        F.row_number().over(pos).alias("rank"),
+        (F.col("_seq") - F.col("_first") + F.col("_before") + 1).cast("int").alias("rank"),
         F.col("value").alias("line"),
         F.col("value").rlike(LINE).alias("well_formed"),
         F.regexp_extract("value", LINE, 2).alias("key"),
