@@ -12,7 +12,10 @@ T0 = dt.datetime(2026, 3, 2, 14, 0, 0)
 
 
 def statuses(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """Statuses from ``(second, lang, text)`` rows; ids follow the row order."""
+    """Statuses from ``(second, lang, text)`` rows; ids follow the row order.
+
+    Every post built here is made up for the tests.
+    """
     data = [(i + 1, T0 + dt.timedelta(seconds=s, microseconds=1000 * i), None, lang, 7, "someone",
              text, None) for i, (s, lang, text) in enumerate(rows)]
     return spark.createDataFrame(data, schemas.STATUSES)

@@ -96,7 +96,7 @@ def emoji_counts_per_post(spark: SparkSession, tables: str) -> DataFrame:
 
 def _write_and_read(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(spark, label)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -336,7 +336,7 @@ def store_top_n_entries(spark: SparkSession, tables: str) -> DataFrame:
 def _write_snapshots(spark: SparkSession, ranked: DataFrame) -> tuple[DataFrame, str]:
     """Write the lines once as a table, then the text outputs from that table."""
     run = new_run_dir(spark, "snapshots")
-    snap.snapshot_lines(ranked).write.mode("overwrite").parquet(f"{run}/lines")
+    snap.snapshot_lines(ranked).write.mode("errorifexists").parquet(f"{run}/lines")
     lines = spark.read.parquet(f"{run}/lines")
     snap.write_lines(lines, f"{run}/text")
     return lines, f"{run}/text"

@@ -112,7 +112,7 @@ class TrendStore:
         # The batch's window span is observed while writing, without a second job.
         span = Observation(f"span-{batch_id}-{uuid.uuid4().hex}")
         counts = counts.observe(span, F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
-        counts.write.mode("overwrite").partitionBy("batch_id").parquet(self.table("counts"))
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.table("counts"))
 
         mine = self._read("counts", COUNTS).where(F.col("batch_id") == batch_id)
         lo, hi = span.get.get("lo"), span.get.get("hi")
@@ -136,7 +136,7 @@ class TrendStore:
                 # Counts within one batch are already unique per window, kind and key.
                 full = own
             ranked = rank_counts(full, k=self.k).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            ranked.write.mode("overwrite").partitionBy("batch_id").parquet(self.table("topk"))
+            ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.table("topk"))
             if snapshot_dir:
                 from trendwell.sinks.snapshots import write_snapshot_set
                 write_snapshot_set(rank_counts(full), snapshot_dir)
@@ -145,7 +145,7 @@ class TrendStore:
             F.lit(hi).cast("timestamp").alias("last_window"),
             F.current_timestamp().alias("committed_at"),
             F.lit(batch_id).cast("long").alias("batch_id"))
-        commit.write.mode("overwrite").partitionBy("batch_id").parquet(self.table("commits"))
+        commit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.table("commits"))
 
     # -- reading -----------------------------------------------------------
     def committed(self) -> DataFrame:

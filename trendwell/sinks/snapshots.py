@@ -17,9 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
-from trendwell.session import ensure_checkpoint_dir
+from trendwell.sources.files import number_lines
 
 LINE = r"(?s)\A\(([0-9]+),(.*)\)\z"
 
@@ -42,7 +40,8 @@ def write_lines(lines: DataFrame, path: str) -> None:
     (lines.repartitionByRange(parts, "kind", "window", "rank")
      .sortWithinPartitions("kind", "window", "rank")
      .select("line", "kind", "window")
-     .write.mode("overwrite").partitionBy("kind", "window").text(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("kind", "window").text(path))
 
 
 def write_snapshot_set(ranked: DataFrame, path: str) -> None:
@@ -54,7 +53,8 @@ def write_snapshot_set(ranked: DataFrame, path: str) -> None:
     """
     lines = snapshot_lines(ranked)
     (lines.withColumn("window", F.unix_millis("window_start"))
-     .write.mode("overwrite").partitionBy("kind", "window").parquet(f"{path}/lines"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("kind", "window").parquet(f"{path}/lines"))
     write_lines(lines, f"{path}/text")
 
 
@@ -72,21 +72,11 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     its file split (splits are read in order), plus the lines of the
     output's earlier files and splits, summed from a small per-split table.
     """
-    ensure_checkpoint_dir(spark)
     raw = spark.read.schema("value string, kind string, window long").text(path)
-    raw = raw.select("value", "kind", "window",
-                     F.col("_metadata.file_path").alias("_file"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_seq")).checkpoint()
-    splits = raw.groupBy("kind", "window", "_file", "_block").agg(
-        F.min("_seq").alias("_first"), F.count("*").alias("_lines"))
-    earlier = (Window.partitionBy("kind", "window").orderBy("_file", "_block")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    placed = raw.join(splits, ["kind", "window", "_file", "_block"])
+    placed = number_lines(raw, group=("kind", "window"))
     parsed = placed.select(
         "kind", F.timestamp_millis("window").alias("window_start"),
-        (F.col("_seq") - F.col("_first") + F.col("_before") + 1).cast("int").alias("rank"),
+        F.col("line_no").cast("int").alias("rank"),
         F.col("value").alias("line"),
         F.col("value").rlike(LINE).alias("well_formed"),
         F.regexp_extract("value", LINE, 2).alias("key"),

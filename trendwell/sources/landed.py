@@ -45,9 +45,13 @@ def read_landed_stream(spark: SparkSession, path: str,
 
 
 def repair_surrogates(payload: Column) -> Column:
-    """Replace escapes of unpaired UTF-16 surrogates with ``\\uFFFD``."""
+    """Replace escapes of unpaired UTF-16 surrogates with ``\\uFFFD``.
+
+    Only payloads holding a surrogate escape at all go through the regexes.
+    """
     fixed = F.regexp_replace(payload, LONE_HIGH, REPLACEMENT_ESCAPE)
-    return F.regexp_replace(fixed, LONE_LOW, REPLACEMENT_ESCAPE)
+    fixed = F.regexp_replace(fixed, LONE_LOW, REPLACEMENT_ESCAPE)
+    return F.when(payload.rlike(r"\\u[dD][89a-fA-F]"), fixed).otherwise(payload)
 
 
 def parse_landed(lines: DataFrame) -> DataFrame:
@@ -97,13 +101,13 @@ def ingest_landed(spark: SparkSession, lines: DataFrame, posts_path: str,
     """Parse ``lines`` once, write accepted posts and the quarantine, read both back.
 
     The parse is written to a staging table first, so the JSON is parsed once
-    for both outputs and their lineage is cut.
+    for both outputs and their lineage is cut.  Output paths must not exist.
     """
     staging = posts_path.rstrip("/") + "._parsed"
-    parse_landed(lines).write.mode("overwrite").parquet(staging)
+    parse_landed(lines).write.mode("errorifexists").parquet(staging)
     parsed = spark.read.parquet(staging)
-    accepted_posts(parsed).write.mode("overwrite").parquet(posts_path)
-    quarantined_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+    accepted_posts(parsed).write.mode("errorifexists").parquet(posts_path)
+    quarantined_lines(parsed).write.mode("errorifexists").parquet(quarantine_path)
     return (spark.read.schema(schemas.INGESTED_POSTS).parquet(posts_path),
             spark.read.schema(schemas.QUARANTINE).parquet(quarantine_path))
 

@@ -92,7 +92,8 @@ def as_posts(statuses: DataFrame) -> DataFrame:
 def load_posts(spark: SparkSession, statuses_path: str, out_path: str) -> DataFrame:
     """Read statuses with the declared schema and write the posts table.
 
-    Returns the table as written, read back with its declared schema.
+    ``out_path`` must not exist.  Returns the table as written, read back
+    with its declared schema.
     """
-    as_posts(read_statuses(spark, statuses_path)).write.mode("overwrite").parquet(out_path)
+    as_posts(read_statuses(spark, statuses_path)).write.mode("errorifexists").parquet(out_path)
     return spark.read.schema(schemas.POSTS).parquet(out_path)
