@@ -98,6 +98,11 @@ class TrendStore:
         return self.spark.read.schema(schema).parquet(self.table(name))
 
     # -- writing -----------------------------------------------------------
+    def _write_batch(self, df: DataFrame, name: str) -> None:
+        """Replace this batch's partition of table ``name``; other batches stay."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.table(name)))
+
     def apply(self, statuses: DataFrame, batch_id: int,
               dictionary: EmojiDictionary | None, snapshot_dir: str | None = None) -> None:
         """Add one batch of statuses (any language; English posts are kept).
@@ -112,7 +117,7 @@ class TrendStore:
         # The batch's window span is observed while writing, without a second job.
         span = Observation(f"span-{batch_id}-{uuid.uuid4().hex}")
         counts = counts.observe(span, F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.table("counts"))
+        self._write_batch(counts, "counts")
 
         mine = self._read("counts", COUNTS).where(F.col("batch_id") == batch_id)
         lo, hi = span.get.get("lo"), span.get.get("hi")
@@ -136,7 +141,7 @@ class TrendStore:
                 # Counts within one batch are already unique per window, kind and key.
                 full = own
             ranked = rank_counts(full, k=self.k).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.table("topk"))
+            self._write_batch(ranked, "topk")
             if snapshot_dir:
                 from trendwell.sinks.snapshots import write_snapshot_set
                 write_snapshot_set(rank_counts(full), snapshot_dir)
@@ -145,7 +150,7 @@ class TrendStore:
             F.lit(hi).cast("timestamp").alias("last_window"),
             F.current_timestamp().alias("committed_at"),
             F.lit(batch_id).cast("long").alias("batch_id"))
-        commit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.table("commits"))
+        self._write_batch(commit, "commits")
 
     # -- reading -----------------------------------------------------------
     def committed(self) -> DataFrame:
