@@ -113,6 +113,8 @@ def entity_array(kinds: Sequence[str], dictionary: EmojiDictionary | None = None
                                F.ascii(c).alias("cp"))))
     if not parts:
         raise ValueError("no entity kind selected")
+    if len(parts) == 1:
+        return parts[0]
 
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 

@@ -16,7 +16,7 @@ from trendwell.operators import accumulate as acc
 from trendwell.operators import mentions as m
 from trendwell.plans import trends as tr
 from trendwell.plans.store import TrendStore, collect_batch, store_top_n
-from trendwell.session import new_run_dir, prepare
+from trendwell.session import ensure_checkpoint_dir, new_run_dir, prepare
 from trendwell.sinks import snapshots as snap
 from trendwell.sinks.tables import publish_window_counts as publish
 from trendwell.sources import landed as ld
@@ -227,8 +227,12 @@ def leaderboard_top_n(spark: SparkSession, tables: str) -> DataFrame:
     return acc.leaderboard_top_n(acc.leaderboard(_top(spark, tables)), 10)
 
 
+def _volume_and_top(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    return tr.split_posts(tr.ranked_with_posts(_statuses(spark, tables), _dictionary(spark, tables)))
+
+
 def totals(spark: SparkSession, tables: str) -> DataFrame:
-    return acc.totals(_volume(spark, tables), _top(spark, tables))
+    return acc.totals(*_volume_and_top(spark, tables))
 
 
 def running_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -236,7 +240,7 @@ def running_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def running_totals(spark: SparkSession, tables: str) -> DataFrame:
-    return acc.running_totals(_volume(spark, tables), _top(spark, tables))
+    return acc.running_totals(*_volume_and_top(spark, tables))
 
 
 def counter_increments(spark: SparkSession, tables: str) -> DataFrame:
@@ -247,14 +251,21 @@ def _compat_top(spark: SparkSession, tables: str) -> DataFrame:
     return tr.compat_top_k(_statuses(spark, tables), _dictionary(spark, tables, compat=True))
 
 
+def _compat_volume_and_top(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    ranked = tr.compat_top_k(_statuses(spark, tables), _dictionary(spark, tables, compat=True),
+                             with_post=True)
+    ensure_checkpoint_dir(spark)
+    return tr.split_posts(ranked.checkpoint())
+
+
 def counter_increments_compat(spark: SparkSession, tables: str) -> DataFrame:
-    return acc.counter_increments_compat(_compat_top(spark, tables), _volume(spark, tables))
+    volume, top = _compat_volume_and_top(spark, tables)
+    return acc.counter_increments_compat(top, volume)
 
 
 def totals_compat(spark: SparkSession, tables: str) -> DataFrame:
-    volume = _volume(spark, tables)
-    return acc.totals_from_increments(
-        volume, acc.counter_increments_compat(_compat_top(spark, tables), volume))
+    volume, top = _compat_volume_and_top(spark, tables)
+    return acc.totals_from_increments(volume, acc.counter_increments_compat(top, volume))
 
 
 def leaderboard_compat(spark: SparkSession, tables: str) -> DataFrame:

@@ -20,6 +20,7 @@ from trendwell.operators.filters import filter_language
 from trendwell.operators.windows import rank_counts, sliding_counts, windowed_counts
 from trendwell.sources.catalog import EmojiDictionary
 from trendwell.sources.statuses import spread
+from trendwell.session import ensure_checkpoint_dir
 
 RANKED = ["window_start", "window_end", "key", "n", "rank"]
 
@@ -103,12 +104,31 @@ def top_k_counts(statuses: DataFrame, dictionary: EmojiDictionary | None,
     return ranked_counts(statuses, dictionary, kinds, k)
 
 
+def ranked_with_posts(statuses: DataFrame, dictionary: EmojiDictionary | None,
+                      kinds: Sequence[str] = m.KINDS, k: int | None = 5,
+                      seconds: int = 1) -> DataFrame:
+    """Top ``k`` per window and kind, plus one ``post`` row per window holding its post count.
+
+    Posts and mentions are counted in one pass over the input, and the
+    small ranked result is checkpointed, so jobs that need both the volume
+    and the rankings never scan the posts twice.
+    """
+    mentions = m.all_entity_mentions(english(statuses), dictionary, kinds, with_post=True)
+    ranked = rank_counts(windowed_counts(mentions, seconds), k=k)
+    ensure_checkpoint_dir(statuses.sparkSession)
+    return ranked.checkpoint()
+
+
+def split_posts(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(volume, top) from :func:`ranked_with_posts`."""
+    volume = ranked.where(F.col("kind") == "post").select("window_start", "window_end", "n")
+    return volume, ranked.where(F.col("kind") != "post")
+
+
 def minute_trend_report(statuses: DataFrame, dictionary: EmojiDictionary, k: int = 5) -> DataFrame:
     """Per minute and kind: the top ``k`` keys with the minute's post volume."""
-    posts = english(statuses)
-    top = rank_counts(windowed_counts(m.all_entity_mentions(posts, dictionary), 60), k=k)
-    volume = acc.post_volume(posts, 60).select("window_start", F.col("n").alias("posts"))
-    return (top.join(volume, "window_start")
+    volume, top = split_posts(ranked_with_posts(statuses, dictionary, k=k, seconds=60))
+    return (top.join(volume.select("window_start", F.col("n").alias("posts")), "window_start")
             .select("window_start", "window_end", "kind", F.col("rank").cast("int").alias("rank"),
                     "key", "n", "posts"))
 
@@ -125,24 +145,28 @@ def approx_distinct_keys_per_window(statuses: DataFrame, dictionary: EmojiDictio
 # --- compat: the original collector's literal rules ---------------------------
 
 def compat_mentions(statuses: DataFrame, compat_dictionary: EmojiDictionary,
-                    kinds: Sequence[str] = m.KINDS) -> DataFrame:
+                    kinds: Sequence[str] = m.KINDS, with_post: bool = False) -> DataFrame:
     """Mentions under the literal rules.
 
     Emoji come from the compat dictionary; each post without an emoji label
     adds one empty key of kind emoji, and each post without a host one empty
-    key of kind domain.
+    key of kind domain.  ``with_post`` adds one ``post`` row per post.
     """
     posts = english(statuses)
     kinds = [k for k in m.KINDS if k in kinds]
     plain = [k for k in kinds if k in ("hashtag", "url", "photo")]
     parts = []
-    if plain:
-        parts.append(m.all_entity_mentions(posts, None, plain))
-    if "domain" in kinds:
+    if plain or "domain" in kinds or with_post:
         h = hosts(urls("text"))
-        parts.append(posts.select(m.ID, m.TS, F.lit("domain").alias("kind"),
-                                  F.explode(F.when(F.size(h) == 0, F.array(F.lit(""))).otherwise(h))
-                                  .alias("key")))
+        extra = [F.transform(F.when(F.size(h) == 0, F.array(F.lit(""))).otherwise(h),
+                             lambda x: F.struct(F.lit("domain").alias("kind"), x.alias("key"),
+                                                F.lit(None).cast("int").alias("cp")))
+                 ] if "domain" in kinds else []
+        base = posts.select(m.ID, m.TS, "text", urls("text").alias("_urls"))
+        base = base.select(m.ID, m.TS, "text", "_urls", hosts(F.col("_urls")).alias("_hosts"))
+        arr = (m.entity_array(plain, None, with_post=with_post) if plain or with_post else None)
+        arr = F.concat(arr, *extra) if arr is not None and extra else (arr if arr is not None else extra[0])
+        parts.append(base.select(m.ID, m.TS, F.inline(arr)).select(m.ID, m.TS, "kind", "key"))
     if "emoji" in kinds:
         labelled = m.emoji_labels(posts, compat_dictionary, keep=(m.ID, m.TS))
         parts.append(labelled.select(
@@ -156,8 +180,9 @@ def compat_mentions(statuses: DataFrame, compat_dictionary: EmojiDictionary,
 
 
 def compat_top_k(statuses: DataFrame, compat_dictionary: EmojiDictionary,
-                 kinds: Sequence[str] = m.KINDS, k: int | None = 5) -> DataFrame:
-    counts = windowed_counts(compat_mentions(statuses, compat_dictionary, kinds))
+                 kinds: Sequence[str] = m.KINDS, k: int | None = 5,
+                 with_post: bool = False) -> DataFrame:
+    counts = windowed_counts(compat_mentions(statuses, compat_dictionary, kinds, with_post))
     return rank_counts(counts, k=k)
 
 
