@@ -141,10 +141,13 @@ def totals(volume: DataFrame, top: DataFrame, kinds: Sequence[str] = KINDS) -> D
 
 
 def running_counts(top: DataFrame) -> DataFrame:
-    """Each kept row with ``running_n``: its key's leaderboard value after that window."""
-    w = (Window.partitionBy("kind", "key").orderBy("window_start")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return top.withColumn("running_n", F.sum("n").over(w).cast("long"))
+    """Each kept row with ``running_n``: its key's leaderboard value after that window.
+
+    A key kept in every window has one row per window; the two-level
+    running sum keeps such a key's history from landing in one task.
+    """
+    return running_sum(top, ["kind", "key"], "window_start", "n", "running_n").select(
+        *top.columns, "running_n")
 
 
 def counter_increments(top: DataFrame) -> DataFrame:
@@ -163,11 +166,10 @@ def counter_increments_compat(top: DataFrame, volume: DataFrame,
     or the tracker kept nothing.  ``top`` may contain empty keys.
     """
     kinds = [k for k in KINDS if k in kinds]
-    w = (Window.partitionBy("kind", "key").orderBy("window_start")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = top.withColumn(
-        "running", F.when(F.col("key") != "", F.sum(F.when(F.col("key") != "", F.col("n"))).over(w))
-        .otherwise(F.lit(0)))
+    summed = running_sum(top.withColumn("_kept", F.when(F.col("key") != "", F.col("n")).otherwise(0)),
+                         ["kind", "key"], "window_start", "_kept", "_running")
+    running = summed.withColumn("running", F.when(F.col("key") != "", F.col("_running"))
+                                .otherwise(F.lit(0)))
     last = running.groupBy("window_start", "kind").agg(
         F.max_by("running", "rank").cast("long").alias("value"))
     grid = volume.select("window_start", F.explode(F.array(*[F.lit(k) for k in kinds])).alias("kind"))
