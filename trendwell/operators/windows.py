@@ -84,11 +84,11 @@ def rank_all(counts: DataFrame, group: Sequence[str], n: str = "n", key: str = "
     number of its rows in earlier tasks, computed from a small per-task
     summary.  ``(group, key)`` must be unique, which holds for counts.
     """
-    spark = counts.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(counts.sparkSession)
     order = [*[F.col(g) for g in group], F.col(n).desc(), F.col(key).asc()]
-    placed = (counts.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # No partition count: adaptive execution may merge neighbouring ranges,
+    # which keeps the order and sizes tasks to the data.
+    placed = (counts.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_seq", F.monotonically_increasing_id())
               .checkpoint())

@@ -36,8 +36,7 @@ def write_snapshots(ranked: DataFrame, path: str) -> None:
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write ``kind, window_start, rank, line`` rows as one text output per kind and window."""
     lines = lines.withColumn("window", F.unix_millis("window_start"))
-    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (lines.repartitionByRange(parts, "kind", "window", "rank")
+    (lines.repartitionByRange("kind", "window", "rank")
      .sortWithinPartitions("kind", "window", "rank")
      .select("line", "kind", "window")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
