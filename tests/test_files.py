@@ -41,7 +41,7 @@ def test_line_numbers(spark, landed_files, split_bytes):
         rows = read_landed_files(spark, folder).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.payload) for r in rows)
+    got = sorted((r.file_name, r.line_no, r.payload) for r in rows)
     assert got == sorted(expected)
     assert all(r.landed_at is not None for r in rows)
 
@@ -50,3 +50,20 @@ def test_raw_files_parse_like_the_table(spark, landed_files):
     folder, expected = landed_files
     parsed = parse_landed(read_landed_files(spark, folder))
     assert parsed.count() == len(expected)
+
+
+def test_files_ingested_as_a_stream(spark, landed_files, scratch):
+    from trendwell.sources.files import read_landed_files_stream
+    from trendwell.streaming.collector import run
+    from trendwell.streaming.rows import read_ingested, start_ingest_files
+    folder, expected = landed_files
+    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint")
+    stream = read_landed_files_stream(spark, folder, max_files_per_trigger=3)
+    run(start_ingest_files(spark, stream, folder, out, checkpoint))
+    posts, quarantine = read_ingested(spark, out)
+    batch = parse_landed(read_landed_files(spark, folder))
+    assert posts.count() + quarantine.count() == len(expected)
+    assert posts.count() == batch.where("reason IS NULL").count()
+    keys = sorted((r.file_name, r.line_no) for r in posts.select("file_name", "line_no").collect())
+    assert keys == sorted((r.file_name, r.line_no) for r in
+                          batch.where("reason IS NULL").select("file_name", "line_no").collect())

@@ -16,21 +16,30 @@ from pyspark.sql.window import Window
 from trendwell.session import ensure_checkpoint_dir
 
 
+FILE_COLUMNS = ("_file", "_block", "_mtime")
+
+
+def with_file_columns(lines: DataFrame) -> DataFrame:
+    """Add ``_file``, ``_block`` and ``_mtime`` from a file source's hidden metadata."""
+    return lines.select(*lines.columns,
+                        F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_block"),
+                        F.col("_metadata.file_modification_time").alias("_mtime"))
+
+
 def number_lines(lines: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
     """Add ``line_no`` (from 1) to rows read by a file source.
 
     ``lines`` must come straight from a file source (it reads the hidden
-    ``_metadata`` column).  Numbering restarts for every file, or -- when
-    ``group`` names columns such as partition values -- for every group, in
-    file-name order within the group.
+    ``_metadata`` column) or already carry the columns of
+    :func:`with_file_columns`.  Numbering restarts for every file, or --
+    when ``group`` names columns such as partition values -- for every
+    group, in file-name order within the group.
     """
     ensure_checkpoint_dir(lines.sparkSession)
-    keep = [c for c in lines.columns]
-    raw = lines.select(*keep,
-                       F.col("_metadata.file_path").alias("_file"),
-                       F.col("_metadata.file_block_start").alias("_block"),
-                       F.col("_metadata.file_modification_time").alias("_mtime"),
-                       F.monotonically_increasing_id().alias("_seq")).checkpoint()
+    if "_file" not in lines.columns:
+        lines = with_file_columns(lines)
+    raw = lines.withColumn("_seq", F.monotonically_increasing_id()).checkpoint()
     unit = list(group) if group else ["_file"]
     splits = raw.groupBy(*unit, "_file", "_block").agg(F.min("_seq").alias("_first"),
                                                        F.count("*").alias("_lines"))
@@ -41,12 +50,36 @@ def number_lines(lines: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
     return placed.withColumn("line_no", F.col("_seq") - F.col("_first") + F.col("_before") + 1)
 
 
-def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw landed JSON-lines files as ``file_name, line_no, landed_at, payload``.
+def landed_lines_of(numbered: DataFrame, root: str | None = None) -> DataFrame:
+    """``file_name, line_no, landed_at, payload`` from numbered text lines.
 
-    ``landed_at`` is the file's modification time, when it was closed.
+    ``file_name`` is the file's path below ``root`` when given, else its
+    full path; ``landed_at`` is the file's modification time.
     """
-    text = spark.read.option("lineSep", "\n").text(path)
-    numbered = number_lines(text)
-    return numbered.select(F.col("_file").alias("file_name"), F.col("line_no").cast("long"),
+    name = F.col("_file")
+    if root:
+        inside = root.split("://", 1)[-1].rstrip("/")
+        inside = inside[len("file:"):] if inside.startswith("file:") else inside
+        below = F.regexp_extract(name, r"\Q" + inside + r"/\E(.*)$", 1)
+        name = F.when(below != "", below).otherwise(name)
+    return numbered.select(name.alias("file_name"), F.col("line_no").cast("long"),
                            F.col("_mtime").alias("landed_at"), F.col("value").alias("payload"))
+
+
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw landed JSON-lines files below ``path`` as ``file_name, line_no, landed_at, payload``."""
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    return landed_lines_of(number_lines(text), path)
+
+
+def read_landed_files_stream(spark: SparkSession, path: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw landed JSON-lines files as they appear below ``path``.
+
+    Each micro-batch holds whole files with their metadata columns; number
+    them with :func:`number_lines` and shape them with :func:`landed_lines_of`.
+    """
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return with_file_columns(reader.text(path))

@@ -17,6 +17,7 @@ from trendwell.operators.filters import filter_language
 from trendwell.operators.mentions import emoji_annotation
 from trendwell.sinks.tables import create_table, read_batches, write_batch
 from trendwell.sources.catalog import EmojiDictionary
+from trendwell.sources.files import landed_lines_of, number_lines
 from trendwell.sources.landed import accepted_posts, parse_landed, quarantined_lines
 from trendwell.streaming.collector import AVAILABLE_NOW
 
@@ -52,21 +53,46 @@ def start_ingest(spark: SparkSession, lines: DataFrame, out_path: str, checkpoin
     Each batch is parsed once into ``<out>/parsed`` and both outputs are
     derived from that partition.
     """
-    for name, schema in (("posts", schemas.INGESTED_POSTS), ("quarantine", schemas.QUARANTINE)):
-        create_table(spark, f"{out_path}/{name}", schema)
+    _create_ingest_tables(spark, out_path)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        write_batch(parse_landed(batch), f"{out_path}/parsed", batch_id)
-        parsed = (spark.read.parquet(f"{out_path}/parsed")
-                  .where(F.col("batch_id") == batch_id).drop("batch_id"))
-        write_batch(accepted_posts(parsed), f"{out_path}/posts", batch_id)
-        write_batch(quarantined_lines(parsed), f"{out_path}/quarantine", batch_id)
+        _ingest_batch(spark, batch, out_path, batch_id)
 
     return (lines.writeStream.foreachBatch(ingest)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
+def start_ingest_files(spark: SparkSession, files: DataFrame, root: str, out_path: str,
+                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """As :func:`start_ingest`, over raw JSON-lines files arriving below ``root``.
+
+    ``files`` comes from :func:`~trendwell.sources.files.read_landed_files_stream`;
+    a file arrives whole in one micro-batch, so its lines are numbered there.
+    """
+    _create_ingest_tables(spark, out_path)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        _ingest_batch(spark, landed_lines_of(number_lines(batch), root), out_path, batch_id)
+
+    return (files.writeStream.foreachBatch(ingest)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def _create_ingest_tables(spark: SparkSession, out_path: str) -> None:
+    for name, schema in (("posts", schemas.INGESTED_POSTS), ("quarantine", schemas.QUARANTINE)):
+        create_table(spark, f"{out_path}/{name}", schema)
+
+
+def _ingest_batch(spark: SparkSession, lines: DataFrame, out_path: str, batch_id: int) -> None:
+    write_batch(parse_landed(lines), f"{out_path}/parsed", batch_id)
+    parsed = (spark.read.parquet(f"{out_path}/parsed")
+              .where(F.col("batch_id") == batch_id).drop("batch_id"))
+    write_batch(accepted_posts(parsed), f"{out_path}/posts", batch_id)
+    write_batch(quarantined_lines(parsed), f"{out_path}/quarantine", batch_id)
+
+
 def read_ingested(spark: SparkSession, out_path: str) -> tuple[DataFrame, DataFrame]:
     return (read_batches(spark, f"{out_path}/posts", schemas.INGESTED_POSTS).drop("batch_id"),
             read_batches(spark, f"{out_path}/quarantine", schemas.QUARANTINE).drop("batch_id"))
