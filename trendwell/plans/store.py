@@ -144,7 +144,7 @@ class TrendStore:
             self._write_batch(ranked, "topk")
             if snapshot_dir:
                 from trendwell.sinks.snapshots import write_snapshot_set
-                write_snapshot_set(rank_counts(full), snapshot_dir)
+                write_snapshot_set(rank_counts(full), snapshot_dir, batch_id)
         commit = spark.range(1).select(
             F.lit(lo).cast("timestamp").alias("first_window"),
             F.lit(hi).cast("timestamp").alias("last_window"),

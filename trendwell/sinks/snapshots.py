@@ -17,10 +17,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from trendwell.sinks.tables import read_batches, write_batch
 from trendwell.sources.files import number_lines
 
 LINE = r"(?s)\A\(([0-9]+),(.*)\)\z"
 
+LINES = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("line", T.StringType()),
+])
+
 
 def snapshot_lines(ranked: DataFrame) -> DataFrame:
     """``kind, window_start, rank, line`` for every ranked row."""
@@ -43,25 +52,29 @@ def write_lines(lines: DataFrame, path: str) -> None:
      .partitionBy("kind", "window").text(path))
 
 
-def write_snapshot_set(ranked: DataFrame, path: str) -> None:
-    """Write ``<path>/lines`` (a table of the lines) and ``<path>/text`` (the outputs).
+def write_snapshot_set(ranked: DataFrame, path: str, batch_id: int) -> None:
+    """Write the text outputs of the windows in ``ranked`` and record their lines.
 
-    Both are partitioned by kind and window, so rewriting a window replaces
-    its lines in both.  The table keeps keys with line breaks intact, which
-    the text outputs cannot.
+    ``<path>/text`` holds one output per kind and window (rewritten when a
+    later batch re-ranks the window); ``<path>/lines`` records the lines as
+    partition ``batch_id`` of a table, which keeps keys with line breaks
+    intact.  The current lines of a window are those of the latest batch
+    that ranked it.
     """
     lines = snapshot_lines(ranked)
-    (lines.withColumn("window", F.unix_millis("window_start"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("kind", "window").parquet(f"{path}/lines"))
-    write_lines(lines, f"{path}/text")
+    write_batch(lines, f"{path}/lines", batch_id)
+    spark = ranked.sparkSession
+    recorded = (read_batches(spark, f"{path}/lines", LINES).where(F.col("batch_id") == batch_id)
+                .drop("batch_id"))
+    write_lines(recorded, f"{path}/text")
 
 
 def read_snapshot_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines table of a snapshot set: ``kind, window_start, rank, line``."""
-    rows = spark.read.schema(
-        "window_start timestamp, rank int, line string, kind string, window long").parquet(f"{path}/lines")
-    return rows.select("kind", "window_start", "rank", "line")
+    """The current lines of a snapshot set: ``kind, window_start, rank, line``."""
+    rows = read_batches(spark, f"{path}/lines", LINES)
+    latest = rows.groupBy("kind", "window_start").agg(F.max("batch_id").alias("batch_id"))
+    return (rows.join(latest, ["kind", "window_start", "batch_id"], "left_semi")
+            .select("kind", "window_start", "rank", "line"))
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
