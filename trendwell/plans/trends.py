@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendwell.functions.text import hosts, urls
-from trendwell.operators import accumulate as acc
 from trendwell.operators import mentions as m
 from trendwell.operators.filters import filter_language
 from trendwell.operators.windows import rank_counts, sliding_counts, windowed_counts
