@@ -103,3 +103,24 @@ def test_made_up_lines(spark):
     assert got[0].text == "a\U0001F600b �"
     assert got[8].post_id == 77
     assert got[10].text == "literal \\ud83d stays"
+
+
+def test_collector_over_landed_lines_equals_reference(spark, scratch):
+    import duckdb
+
+    from trendwell.plans import jobs
+    from trendwell.plans import reference_sql as ref
+    from trendwell.sources.landed import landed_as_statuses
+
+    from compare import rows_of_duck, rows_of_spark, same_rows
+
+    folder = tables("sf0.001")
+    posts, _ = jobs._ingest(spark, folder)
+    statuses_path = f"{scratch}/statuses.parquet"
+    landed_as_statuses(posts).coalesce(1).write.parquet(statuses_path)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW statuses AS SELECT * FROM read_parquet('{statuses_path}/*.parquet')")
+    con.execute(f"CREATE VIEW emoji_catalog AS SELECT * FROM read_parquet('{folder}/emoji_catalog.parquet')")
+    _, expected = rows_of_duck(con, ref.COLLECT_TRENDS_BATCH)
+    ok, msg = same_rows(rows_of_spark(jobs.collect_trends_from_landed(spark, folder)), expected)
+    assert ok, msg
