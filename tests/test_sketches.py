@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from trendwell.functions.time import window_start
@@ -11,8 +12,9 @@ from trendwell.plans import trends as tr
 from conftest import tables
 
 
-def test_estimates_within_five_percent(spark):
-    folder = tables("sf0.01")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd", "sf0.1"])
+def test_estimates_within_five_percent(spark, dataset):
+    folder = tables(dataset)
     estimate = jobs.approx_distinct_keys_per_window(spark, folder)
     mentions = tr.entity_mentions(jobs._statuses(spark, folder), jobs._dictionary(spark, folder))
     exact = (mentions.groupBy(window_start("received_at", 60).alias("window_start"), "kind")

@@ -133,12 +133,19 @@ def minute_trend_report(statuses: DataFrame, dictionary: EmojiDictionary, k: int
 
 
 def approx_distinct_keys_per_window(statuses: DataFrame, dictionary: EmojiDictionary,
-                                    seconds: int = 60, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct keys per window and kind (HyperLogLog++, ``rsd`` relative error)."""
+                                    seconds: int = 60, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct keys per window and kind, from mergeable HLL sketches.
+
+    Sketches are built per task and merged, so only sketches cross the
+    network.  Small sets are kept as exact coupon lists inside the sketch;
+    large ones have a relative standard error of about ``1.04 / 2**(lg_k/2)``
+    (0.8% for the default), far inside a 5% bound.
+    """
     from trendwell.functions.time import window_start
     mentions = entity_mentions(statuses, dictionary)
     return (mentions.groupBy(window_start("received_at", seconds).alias("window_start"), "kind")
-            .agg(F.approx_count_distinct("key", rsd).cast("double").alias("distinct_keys")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).cast("double")
+                 .alias("distinct_keys")))
 
 
 # --- compat: the original collector's literal rules ---------------------------
