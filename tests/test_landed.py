@@ -94,6 +94,8 @@ def test_made_up_lines(spark):
         ('{"id": 1.5, "id_str": "77", "timestamp_ms": "1000"}', None),
         ('{"id": 6, "text": "literal \\\\ud83d stays"}', "no_id"),
         ('{"id": 7, "timestamp_ms": "1000", "text": "literal \\\\ud83d stays"}', None),
+        ("{'id': 8, 'timestamp_ms': '1000'}", "malformed"),
+        ('{"id": 9, "timestamp_ms": "1000", "x": NaN}', "malformed"),
     ]
     df = spark.createDataFrame([("f", i, None, p) for i, (p, _) in enumerate(rows)],
                                "file_name string, line_no long, landed_at timestamp, payload string")

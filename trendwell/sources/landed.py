@@ -31,6 +31,11 @@ LONE_HIGH = _ESC_RUN + _HIGH + r"(?!" + _LOW + r")"
 LONE_LOW = _ESC_RUN + r"(?<!" + _HIGH + r")" + _LOW
 REPLACEMENT_ESCAPE = r"$1\\uFFFD"
 
+# Standard JSON only: Spark's reader would otherwise accept single quotes and
+# NaN or Infinity tokens.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+               "allowNonNumericNumbers": "false"}
+
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read the landed-lines table with its declared schema."""
@@ -62,7 +67,7 @@ def parse_landed(lines: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit("["), repair_surrogates(F.col("payload")), F.lit("]"))
     parsed = lines.select(
         "file_name", "line_no", "payload",
-        F.from_json(wrapped, T.ArrayType(schemas.LANDED_STATUS), {"mode": "PERMISSIVE"}).alias("_arr"))
+        F.from_json(wrapped, T.ArrayType(schemas.LANDED_STATUS), STRICT_JSON).alias("_arr"))
     j = F.try_element_at(F.col("_arr"), F.lit(1))
     one_object = (F.size("_arr") == 1) & j.isNotNull()
     id_from_id = F.when(j["id"].rlike(DIGITS), j["id"].try_cast("long"))
