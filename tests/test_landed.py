@@ -32,11 +32,15 @@ def _text(v):
     return v.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
+def _reject(token):
+    raise ValueError(f"not standard JSON: {token}")
+
+
 def brute(payload: str):
     if re.fullmatch(r"\s*", payload):
         return "blank", None
     try:
-        obj, end = json.JSONDecoder().raw_decode(payload.strip())
+        obj, end = json.JSONDecoder(parse_constant=_reject).raw_decode(payload.strip())
         if end != len(payload.strip()) or not isinstance(obj, dict):
             return "malformed", None
     except ValueError:
