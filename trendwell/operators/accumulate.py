@@ -159,7 +159,7 @@ def counter_increments(top: DataFrame) -> DataFrame:
 
 def counter_increments_compat(top: DataFrame, volume: DataFrame,
                               kinds: Sequence[str] = KINDS) -> DataFrame:
-    """Per-window counter additions under the original's literal assignment.
+    """Per-window counter additions under the legacy literal assignment.
 
     In every window holding a post, each tracker adds the running value of
     the key it ranked last among its kept rows, or 0 when that key is empty

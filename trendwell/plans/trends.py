@@ -2,7 +2,7 @@
 
 Each function takes DataFrames (statuses with ``status_id, received_at,
 lang, text``; a loaded emoji dictionary) and returns a DataFrame; nothing is
-collected.  The compat variants reproduce the original collector's literal
+collected.  The compat variants apply the legacy literal rules, so that
 rules: empty keys rank, and emoji come from the compat dictionary.
 """
 
@@ -148,7 +148,7 @@ def approx_distinct_keys_per_window(statuses: DataFrame, dictionary: EmojiDictio
                  .alias("distinct_keys")))
 
 
-# --- compat: the original collector's literal rules ---------------------------
+# --- compat: the legacy literal rules ---------------------------------------
 
 def compat_mentions(statuses: DataFrame, compat_dictionary: EmojiDictionary,
                     kinds: Sequence[str] = m.KINDS, with_post: bool = False) -> DataFrame:

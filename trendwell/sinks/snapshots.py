@@ -1,7 +1,7 @@
 """Per-window text snapshots of full rankings.
 
 Each kind and window is written as its own text output, one line per
-ranked key in rank order, formatted ``(n,key)`` as the original collector
+ranked key in rank order, formatted ``(n,key)`` as the legacy collector
 saved them.  Outputs live under ``kind=<kind>/window=<epoch ms>/``, so a
 rewrite of one window replaces just that output (partition overwrite is
 dynamic).

@@ -10,7 +10,7 @@ Two loading rules exist:
   single code point of 1-6 hex digits, at most U+10FFFF.  Other sequences
   (skin tones, joiners, flags, keycaps) are skipped, as are rows without a
   name, so one bad row never stops the load.
-* compat: the original collector's rule -- every entry is keyed by the code
+* compat: the legacy rule -- every entry is keyed by the code
   point before its first ``'-'``, so a keycap entry ``0023-FE0F-20E3`` makes
   ``'#'`` an emoji, and a later joiner sequence can redefine a single emoji.
 """
