@@ -3,7 +3,8 @@
 Each function takes DataFrames (statuses with ``status_id, received_at,
 lang, text``; a loaded emoji dictionary) and returns a DataFrame; nothing is
 collected.  The compat variants apply the legacy literal rules, so that
-rules: empty keys rank, and emoji come from the compat dictionary.
+earlier published figures can be reproduced: empty keys rank, and emoji
+come from the compat dictionary.
 """
 
 from __future__ import annotations
