@@ -28,6 +28,7 @@ from trendwell.sources.statuses import load_posts as write_posts, read_statuses,
 
 
 def table(tables: str, name: str) -> str:
+    """Path of table ``name`` in the folder ``tables``."""
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
@@ -51,46 +52,57 @@ def _english(spark: SparkSession, tables: str) -> DataFrame:
 # --- posts and mentions -------------------------------------------------------
 
 def english_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """Statuses in English (language exactly 'en'), all columns, repeats kept."""
     return _english(spark, tables)
 
 
 def hashtag_mentions(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per hashtag token of an English post."""
     return m.hashtag_mentions(_english(spark, tables))
 
 
 def url_mentions(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per URL of any supported scheme in an English post."""
     return m.url_mentions(_english(spark, tables))
 
 
 def secure_url_mentions(spark: SparkSession, tables: str) -> DataFrame:
+    """URL mentions written with a lower-case 'https' scheme."""
     return m.secure_url_mentions(_english(spark, tables))
 
 
 def domain_mentions(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per non-empty link host in an English post."""
     return m.domain_mentions(_english(spark, tables))
 
 
 def photo_host_mentions(spark: SparkSession, tables: str) -> DataFrame:
+    """Host mentions that point to a photo service."""
     return m.photo_host_mentions(_english(spark, tables))
 
 
 def emoji_mentions(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per emoji label in an English post, by code point."""
     return m.emoji_mentions(_english(spark, tables), _dictionary(spark, tables))
 
 
 def emoji_mentions_compat(spark: SparkSession, tables: str) -> DataFrame:
+    """Emoji labels under the legacy rule (compat dictionary, nothing above U+FFFF)."""
     return m.emoji_mentions(_english(spark, tables), _dictionary(spark, tables, compat=True))
 
 
 def all_entity_mentions(spark: SparkSession, tables: str) -> DataFrame:
+    """Mentions of all five kinds from one pass over the English posts."""
     return m.all_entity_mentions(_english(spark, tables), _dictionary(spark, tables))
 
 
 def distinct_urls_per_post(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct (status id, URL) pairs over every post, any language."""
     return m.distinct_urls_per_post(spread(_statuses(spark, tables)))
 
 
 def emoji_counts_per_post(spark: SparkSession, tables: str) -> DataFrame:
+    """How often each emoji label occurs per status id."""
     return m.emoji_counts_per_post(_english(spark, tables), _dictionary(spark, tables))
 
 
@@ -115,80 +127,99 @@ def post_entities(spark: SparkSession, tables: str) -> DataFrame:
 # --- the dictionary -----------------------------------------------------------
 
 def emoji_dictionary(spark: SparkSession, tables: str) -> DataFrame:
+    """The code-point dictionary built from the emoji catalog."""
     return build_dictionary(_catalog(spark, tables))
 
 
 def emoji_dictionary_compat(spark: SparkSession, tables: str) -> DataFrame:
+    """The dictionary under the legacy rule: sequences keyed by their first code point."""
     return build_dictionary(_catalog(spark, tables), compat=True)
 
 
 def emoji_dictionary_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalog entries left out of the dictionary, with the reason."""
     return rejects(_catalog(spark, tables))
 
 
 # --- windows and rankings -----------------------------------------------------
 
 def windowed_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Mentions per one-second window, kind and key."""
     return tr.all_windowed_counts(_statuses(spark, tables), _dictionary(spark, tables))
 
 
 def ranked_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every window's counts per kind, ranked without ties."""
     return tr.ranked_counts(_statuses(spark, tables), _dictionary(spark, tables))
 
 
 def top_k_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """The five leading keys per window and kind."""
     return tr.top_k_counts(_statuses(spark, tables), _dictionary(spark, tables))
 
 
 def trending_hashtags(spark: SparkSession, tables: str) -> DataFrame:
+    """Top five hashtags per one-second window."""
     return tr.trending_hashtags(_statuses(spark, tables))
 
 
 def trending_hashtags_multilang(spark: SparkSession, tables: str) -> DataFrame:
+    """Top five hashtags per second over English and Spanish posts together."""
     return tr.trending_hashtags(_statuses(spark, tables), langs=("en", "es"))
 
 
 def trending_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Top five https URLs per one-second window."""
     return tr.trending_urls(_statuses(spark, tables))
 
 
 def trending_domains(spark: SparkSession, tables: str) -> DataFrame:
+    """Top five link hosts per one-second window."""
     return tr.trending_domains(_statuses(spark, tables))
 
 
 def trending_photo_hosts(spark: SparkSession, tables: str) -> DataFrame:
+    """Top five photo hosts per one-second window."""
     return tr.trending_photo_hosts(_statuses(spark, tables))
 
 
 def trending_emoji(spark: SparkSession, tables: str) -> DataFrame:
+    """Top five emoji labels per one-second window."""
     return tr.trending_emoji(_statuses(spark, tables), _dictionary(spark, tables))
 
 
 def trending_domains_compat(spark: SparkSession, tables: str) -> DataFrame:
+    """Top five hosts per second under the legacy rules (posts without a host rank as '')."""
     return tr.trending_compat(_statuses(spark, tables), _dictionary(spark, tables, True), "domain")
 
 
 def trending_emoji_compat(spark: SparkSession, tables: str) -> DataFrame:
+    """Top five emoji per second under the legacy rules (posts without emoji rank as '')."""
     return tr.trending_compat(_statuses(spark, tables), _dictionary(spark, tables, True), "emoji")
 
 
 def sliding_hashtag_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Hashtag counts in 60-second windows sliding by one second."""
     return tr.sliding_hashtag_counts(_statuses(spark, tables))
 
 
 def sliding_trending_hashtags(spark: SparkSession, tables: str) -> DataFrame:
+    """Top five hashtags per 60-second sliding window."""
     return tr.sliding_trending_hashtags(_statuses(spark, tables))
 
 
 def trending_hashtags_event_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Top five hashtags per minute of posting time, however late a post arrived."""
     return tr.trending_hashtags_event_time(_statuses(spark, tables))
 
 
 def minute_trend_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per minute: the top five of every kind with the minute's post count."""
     return tr.minute_trend_report(_statuses(spark, tables), _dictionary(spark, tables))
 
 
 def approx_distinct_keys_per_window(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct keys per minute and kind, from HLL sketches."""
     return tr.approx_distinct_keys_per_window(_statuses(spark, tables), _dictionary(spark, tables))
 
 
@@ -203,27 +234,33 @@ def _top(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def post_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """English posts per one-second window."""
     return _volume(spark, tables)
 
 
 def post_volume_zero_filled(spark: SparkSession, tables: str) -> DataFrame:
+    """English posts per second as a gap-free series."""
     return acc.zero_filled_volume(_volume(spark, tables))
 
 
 def observed_time(spark: SparkSession, tables: str) -> DataFrame:
+    """First and last window with an English post and the seconds between, inclusive."""
     return acc.observed_time(_volume(spark, tables))
 
 
 def leaderboard(spark: SparkSession, tables: str) -> DataFrame:
+    """Per kind and key, the sum of its counts over the windows where it made the top five."""
     return acc.leaderboard(_top(spark, tables))
 
 
 def leaderboard_exact(spark: SparkSession, tables: str) -> DataFrame:
+    """Per kind and key, its exact number of mentions."""
     return acc.leaderboard_exact(
         m.all_entity_mentions(_english(spark, tables), _dictionary(spark, tables)))
 
 
 def leaderboard_top_n(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten leading keys of each leaderboard."""
     return acc.leaderboard_top_n(acc.leaderboard(_top(spark, tables)), 10)
 
 
@@ -232,18 +269,22 @@ def _volume_and_top(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFr
 
 
 def totals(spark: SparkSession, tables: str) -> DataFrame:
+    """The seven counters: posts, observed seconds and one per tracker."""
     return acc.totals(*_volume_and_top(spark, tables))
 
 
 def running_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each kept top-five row with its key's leaderboard value after that window."""
     return acc.running_counts(_top(spark, tables))
 
 
 def running_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """The seven counters after each window holding a post."""
     return acc.running_totals(*_volume_and_top(spark, tables))
 
 
 def counter_increments(spark: SparkSession, tables: str) -> DataFrame:
+    """What each window adds to each tracker counter."""
     return acc.counter_increments(_top(spark, tables))
 
 
@@ -259,16 +300,19 @@ def _compat_volume_and_top(spark: SparkSession, tables: str) -> tuple[DataFrame,
 
 
 def counter_increments_compat(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-window counter additions under the legacy assignment rule."""
     volume, top = _compat_volume_and_top(spark, tables)
     return acc.counter_increments_compat(top, volume)
 
 
 def totals_compat(spark: SparkSession, tables: str) -> DataFrame:
+    """The seven counters with the legacy tracker arithmetic."""
     volume, top = _compat_volume_and_top(spark, tables)
     return acc.totals_from_increments(volume, acc.counter_increments_compat(top, volume))
 
 
 def leaderboard_compat(spark: SparkSession, tables: str) -> DataFrame:
+    """Leaderboards under the legacy rules (empty keys take places, then are dropped)."""
     return acc.leaderboard(_compat_top(spark, tables))
 
 
@@ -288,10 +332,12 @@ def _ingest(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_landed_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed JSON lines accepted as posts."""
     return _ingest(spark, tables)[0]
 
 
 def quarantine_landed_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed JSON lines rejected by ingestion, with the reason."""
     return _ingest(spark, tables)[1]
 
 
