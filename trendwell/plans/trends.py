@@ -153,37 +153,42 @@ def approx_distinct_keys_per_window(statuses: DataFrame, dictionary: EmojiDictio
 
 def compat_mentions(statuses: DataFrame, compat_dictionary: EmojiDictionary,
                     kinds: Sequence[str] = m.KINDS, with_post: bool = False) -> DataFrame:
-    """Mentions under the literal rules.
+    """Mentions under the literal rules, from one pass over the posts.
 
     Emoji come from the compat dictionary; each post without an emoji label
     adds one empty key of kind emoji, and each post without a host one empty
-    key of kind domain.  ``with_post`` adds one ``post`` row per post.
+    key of kind domain.  ``with_post`` adds one ``post`` row per post.  When
+    emoji are tracked, the other kinds' arrays ride along the per-post
+    regrouping of emoji labels instead of needing a second scan.
     """
-    posts = english(statuses)
     kinds = [k for k in m.KINDS if k in kinds]
-    plain = [k for k in kinds if k in ("hashtag", "url", "photo")]
-    parts = []
-    if plain or "domain" in kinds or with_post:
-        h = hosts(urls("text"))
-        extra = [F.transform(F.when(F.size(h) == 0, F.array(F.lit(""))).otherwise(h),
-                             lambda x: F.struct(F.lit("domain").alias("kind"), x.alias("key"),
-                                                F.lit(None).cast("int").alias("cp")))
-                 ] if "domain" in kinds else []
-        base = posts.select(m.ID, m.TS, "text", urls("text").alias("_urls"))
-        base = base.select(m.ID, m.TS, "text", "_urls", hosts(F.col("_urls")).alias("_hosts"))
-        arr = (m.entity_array(plain, None, with_post=with_post) if plain or with_post else None)
-        arr = F.concat(arr, *extra) if arr is not None and extra else (arr if arr is not None else extra[0])
-        parts.append(base.select(m.ID, m.TS, F.inline(arr)).select(m.ID, m.TS, "kind", "key"))
+    base = english(statuses).select(m.ID, m.TS, "text", urls("text").alias("_urls"))
+    base = base.select(m.ID, m.TS, "text", "_urls", hosts(F.col("_urls")).alias("_hosts"),
+                       m.hashtags("text").alias("_tags"))
+    carry = ("_urls", "_hosts", "_tags")
     if "emoji" in kinds:
-        labelled = m.emoji_labels(posts, compat_dictionary, keep=(m.ID, m.TS))
-        parts.append(labelled.select(
-            m.ID, m.TS, F.lit("emoji").alias("kind"),
-            F.explode(F.when(F.size("emoji") == 0, F.array(F.lit(""))).otherwise(F.col("emoji")))
-            .alias("key")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        base = m.emoji_labels(base, compat_dictionary, keep=(m.ID, m.TS), carry=carry)
+    def tagged(kind: str, values):
+        return F.transform(values, lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("key")))
+
+    def or_empty(values):
+        return F.when(F.size(values) == 0, F.array(F.lit(""))).otherwise(values)
+
+    arrays = []
+    if with_post:
+        arrays.append(tagged("post", F.array(F.lit(""))))
+    if "hashtag" in kinds:
+        arrays.append(tagged("hashtag", F.col("_tags")))
+    if "emoji" in kinds:
+        arrays.append(tagged("emoji", or_empty(F.col("emoji"))))
+    if "url" in kinds:
+        arrays.append(tagged("url", F.filter("_urls", m.is_secure_url)))
+    if "domain" in kinds:
+        arrays.append(tagged("domain", or_empty(F.col("_hosts"))))
+    if "photo" in kinds:
+        arrays.append(tagged("photo", F.filter("_hosts", lambda h: m.is_photo_host(h))))
+    combined = F.concat(*arrays) if len(arrays) > 1 else arrays[0]
+    return base.select(m.ID, m.TS, F.inline(combined))
 
 
 def compat_top_k(statuses: DataFrame, compat_dictionary: EmojiDictionary,
