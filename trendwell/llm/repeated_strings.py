@@ -3,8 +3,8 @@
 No machine could sort the suffixes of a whole corpus, and most of them occur
 once.  So each window of the wanted length is filed under its anchor, the short
 n-gram in it with the least hash: equal windows share it.  Anchors that occur once
-are dropped.  For the others, the text around them is sent to the anchor's bucket,
-once for all documents of a block that agree there.  Each bucket sorts its
+are dropped.  If documents agree in all the text around an anchor, the smallest stands
+for them.  It sends this text to the anchor's bucket.  Each bucket sorts its
 suffixes, scans their common prefixes with a stack into a tree of intervals, and
 keeps the maximal repeats: those that neither a byte more to the left nor to the
 right would leave whole.
@@ -13,6 +13,7 @@ right would leave whole.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,11 @@ from trendwell.llm import blocks, hashing
 
 LENGTH = 50
 WHOLE = 65535
-SENT = "bucket int, block long, regions binary, docs binary, sizes binary, bytes binary"
+#: Suffix arrays per shuffle partition; more of them need less memory at a time.
+SORTED_PARTS = 8
+ASKED = "bucket int, block long, regions binary, docs binary"
+SENT = f"{ASKED}, sizes binary, bytes binary"
+OWNED = "block long, own binary, later binary"
 FOUND = "block long, regions binary, starts binary, ends binary"
 
 
@@ -132,36 +137,38 @@ def maximal_repeats(data: np.ndarray, sizes: np.ndarray, docs: np.ndarray,
     return text[member], start, start + size
 
 
+def _read(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
+
+def _senders(table: pa.Table) -> np.ndarray:
+    return np.repeat(table["block"].to_numpy(), [len(x) // 8 for x in table["regions"].to_pylist()])
+
+
+def _by_block(block: np.ndarray, **values: np.ndarray) -> pa.Table:
+    """One row per block with its part of each array."""
+    order = np.argsort(block, kind="stable")
+    to, cut = np.unique(block[order], return_index=True)
+    split = lambda x: pa.array([y.tobytes() for y in np.split(x[order], cut[1:])] if len(to) else [], pa.binary())
+    return pa.table({"block": pa.array(to, pa.int64()), **{name: split(x) for name, x in values.items()}})
+
+
+def _owners(table: pa.Table) -> pa.Table:
+    """Tell each block which texts its documents are the smallest to have, and which a smaller one has."""
+    region, doc, block = _read(table, "regions", np.uint64), _read(table, "docs", np.int64), _senders(table)
+    order = np.lexsort((doc, region))
+    first = np.empty(len(order), bool)
+    first[order] = hashing.run_starts(region[order])
+    own, later = _by_block(block[first], own=region[first]), _by_block(block[~first], later=region[~first])
+    return own.join(later, "block", join_type="full outer")
+
+
 def _match(table: pa.Table, length: int) -> pa.Table:
     """Tell each block which parts of the texts that it sent are in a smaller document too."""
-    read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-    region, doc, sizes, data = read("regions", np.uint64), read("docs", np.int64), read("sizes", np.uint16).astype(np.int64), read("bytes", np.uint8)
-    block = np.repeat(table["block"].to_numpy(), [len(x) // 8 for x in table["regions"].to_pylist()])
-    order = np.lexsort((doc, region))
-    first = hashing.run_starts(region[order])
-    heads = order[first]
-    offsets = np.cumsum(sizes) - sizes
-    found, start, end = maximal_repeats(data[_stretches(offsets[heads], sizes[heads])], sizes[heads], doc[heads], length)
-    least = np.empty(len(region), np.int64)
-    least[order] = doc[heads][np.cumsum(first) - 1]
-    later = np.flatnonzero(doc > least)
-    # The smallest document may be in the table twice, once for each of its repeated rows' blocks.
-    same = order[doc[order] == least[order]]
-    group = np.empty(len(region), np.int64)
-    group[order] = np.cumsum(first) - 1
-    by = np.argsort(group[same], kind="stable")
-    same = same[by]
-    low, high = (np.searchsorted(group[same], found, side) for side in ("left", "right"))
-    at = same[_stretches(low, high - low)]
-    start, end = np.repeat(start, high - low), np.repeat(end, high - low)
-    at = np.concatenate((later, at))
-    start = np.concatenate((np.zeros(len(later), np.int64), start)).astype(np.uint16)
-    end = np.concatenate((np.full(len(later), WHOLE), end)).astype(np.uint16)
-    by = np.argsort(block[at], kind="stable")
-    at, start, end = at[by], start[by], end[by]
-    to, cut = np.unique(block[at], return_index=True)
-    split = lambda x: pa.array([y.tobytes() for y in np.split(x, cut[1:])] if len(to) else [], pa.binary())
-    return pa.table({"block": pa.array(to, pa.int64()), "regions": split(region[at]), "starts": split(start), "ends": split(end)})
+    region, doc, block = _read(table, "regions", np.uint64), _read(table, "docs", np.int64), _senders(table)
+    sizes = _read(table, "sizes", np.uint16).astype(np.int64)
+    at, start, end = maximal_repeats(_read(table, "bytes", np.uint8), sizes, doc, length)
+    return _by_block(block[at], regions=region[at], starts=start.astype(np.uint16), ends=end.astype(np.uint16))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH,
@@ -184,27 +191,40 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH,
     grouped = blocks.in_blocks(docs, rows_per_block)
     buckets = blocks.bucket_count(docs)
 
-    def send(table: pa.Table, reply: pa.Table) -> pa.Table:
-        known = blocks.unpacked(reply)
-        out: dict[str, list] = {name: [] for name in ("bucket", "regions", "docs", "sizes", "bytes")}
-        if table.num_rows and len(known):
+    def message(table: pa.Table, chosen: Callable[[Anchored], np.ndarray], with_text: bool) -> pa.Table:
+        """What the block says of the text around some anchors, one row for each bucket."""
+        names = [field.split()[0] for field in (SENT if with_text else ASKED).split(", ")]
+        rows = []
+        if table.num_rows:
             a = Anchored(table, length)
             at = a.order[a.first]
-            at = at[hashing.contained(a.gram[at], known)]
-            bucket = (a.gram[at] >> np.uint64(32)) % np.uint64(buckets)
+            at = at[chosen(a)[at]]
+            parts = buckets * (SORTED_PARTS if with_text else 1)
+            bucket = ((a.gram[at] >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
             by = np.argsort(bucket, kind="stable")
             at, (used, cut) = at[by], np.unique(bucket[by], return_index=True)
             for number, part in zip(used.tolist(), np.split(at, cut[1:]), strict=False):
-                sizes = a.end[part] - a.start[part]
-                out["bucket"].append(number)
-                out["regions"].append(a.region[part].tobytes())
-                out["docs"].append(a.doc[part].astype(np.int64).tobytes())
-                out["sizes"].append(sizes.astype(np.uint16).tobytes())
-                out["bytes"].append(a.data[_stretches(a.start[part], sizes)].tobytes())
-        block = table["block"][0].as_py() if table.num_rows else 0
-        return pa.table({"bucket": pa.array(out["bucket"], pa.int32()),
-                         "block": pa.array([block] * len(out["bucket"]), pa.int64()),
-                         **{name: pa.array(out[name], pa.binary()) for name in ("regions", "docs", "sizes", "bytes")}})
+                row = [number, table["block"][0].as_py(), a.region[part].tobytes(), a.doc[part].astype(np.int64).tobytes()]
+                if with_text:
+                    sizes = a.end[part] - a.start[part]
+                    row += [sizes.astype(np.uint16).tobytes(), a.data[_stretches(a.start[part], sizes)].tobytes()]
+                rows.append(row)
+        kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
+        return pa.table([pa.array([row[i] for row in rows], kinds[i]) for i in range(len(names))], names=names)
+
+    def ask(table: pa.Table, reply: pa.Table) -> pa.Table:
+        known = blocks.unpacked(reply)
+        return message(table, lambda a: hashing.contained(a.gram, known), False)
+
+    def send(table: pa.Table, reply: pa.Table) -> pa.Table:
+        own = np.sort(np.frombuffer(b"".join(x for x in reply["own"].to_pylist() if x), np.uint64))
+        return message(table, lambda a: hashing.contained(a.region, own), True)
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            later = [x or b"" for x in batch["later"].to_pylist()]
+            bounds = [pa.array([np.full(len(x) // 8, v, np.uint16).tobytes() for x in later], pa.binary()) for v in (0, WHOLE)]
+            yield pa.RecordBatch.from_arrays([batch["block"], pa.array(later, pa.binary()), *bounds], names=["block", "regions", "starts", "ends"])
 
     def cut(table: pa.Table, reply: pa.Table) -> pa.Table:
         a = Anchored(table, length)
@@ -235,7 +255,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH,
                          "n_spans": total(opens), "kept_sha256": pa.array([hashlib.sha256(x).hexdigest() for x in kept], pa.string())})
 
     known = blocks.ask(grouped, lambda table, _: Anchored(table, length).gram, buckets)
-    sent = grouped.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(send, SENT)
-    found = sent.groupBy("bucket").applyInArrow(lambda table: _match(table, length), FOUND)
+    asked = grouped.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(ask, ASKED)
+    owned = asked.groupBy("bucket").applyInArrow(_owners, OWNED)
+    sent = grouped.groupBy("block").cogroup(owned.select("block", "own").groupBy("block")).applyInArrow(send, SENT)
+    found = sent.groupBy("bucket").applyInArrow(lambda table: _match(table, length), FOUND).union(owned.mapInArrow(whole, FOUND))
     return grouped.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
