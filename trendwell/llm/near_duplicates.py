@@ -135,7 +135,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     smallest ``doc_id`` in it.  At a similarity of 0.8, a pair shares a band with a probability of 0.9996.
 
     Words are compared without regard to ASCII case and punctuation.  Equal wordings are taken together
-    first.  In each group that shares a band, all members are compared with the first, and
+    first.  In each group that shares a band, all members are compared with the one that has most others in its
+    groups, and
     only groups that this leaves in several classes go on, with twice as many members at a time: no pair
     of different classes is left out, and groups of copies never meet in all pairs.
 
@@ -146,14 +147,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     wordings = signed.groupBy("wording").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     entries = wordings.select("node", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    groups = saved(entries.join(shared, "band").select("band", "node"), "groups")
+    groups = entries.join(shared, "band")
+    # The original of many copies shares more bands with them than they do with each other, so it goes first.
+    company = groups.groupBy("node").agg(F.sum("n").alias("company"))
+    groups = saved(groups.join(company, "node").select("band", "node", "company"), "groups")
     nodes = groups.select("node").distinct()
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node", "left_semi")
     sets = saved(_shingle_sets(texts), "shingles")
 
     links, labels, done, width = None, None, 0, 1
     while True:
-        place = F.row_number().over(Window.partitionBy("band").orderBy("node"))
+        place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("company"), "node"))
         first = groups.withColumn("place", place).where(F.col("place") <= done + width)
         first = first.where(F.col("place") > done).select("band", F.col("node").alias("a"))
         pairs = groups.withColumnRenamed("node", "b").join(first, "band").where("a <> b")
