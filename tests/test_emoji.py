@@ -14,12 +14,10 @@ from trendwell.sources.catalog import (
 from helpers import FIXTURE_CATALOG, catalog, statuses
 
 CASES = [
-    ("😋 a — ✂ b 📋 c 👌",
-     ["FACE-SAVOURING-DELICIOUS-FOOD", "BLACK-SCISSORS", "CLIPBOARD", "OK-HAND-SIGN"],
-     ["BLACK-SCISSORS"]),
-    ("✂ a — ✂  b ✂ 📋 👌",
-     ["BLACK-SCISSORS"] * 3 + ["CLIPBOARD", "OK-HAND-SIGN"], ["BLACK-SCISSORS"] * 3),
-    ("😃 a & b", ["SMILING-FACE-WITH-OPEN-MOUTH"], []),
+    ("👌x☀\n❤", ["OK-HAND-SIGN", "BLACK-SUN-WITH-RAYS", "HEAVY-BLACK-HEART"],
+     ["BLACK-SUN-WITH-RAYS", "HEART-ON-FIRE"]),
+    ("📋📋y", ["CLIPBOARD"] * 2, []),
+    ("✂😃z✂", ["BLACK-SCISSORS", "SMILING-FACE-WITH-OPEN-MOUTH", "BLACK-SCISSORS"], ["BLACK-SCISSORS"] * 2),
     ("#a ❤", ["HEAVY-BLACK-HEART"], ["HASH-KEY", "HEART-ON-FIRE"]),
     ("♀ ☀", ["BLACK-SUN-WITH-RAYS"], ["BLACK-SUN-WITH-RAYS"]),
     ("", [], []),

@@ -130,3 +130,12 @@ def test_collector_over_landed_lines_equals_reference(spark, scratch):
     _, expected = rows_of_duck(con, ref.COLLECT_TRENDS_BATCH)
     ok, msg = same_rows(rows_of_spark(jobs.collect_trends_from_landed(spark, folder)), expected)
     assert ok, msg
+
+
+def test_lines_that_are_not_one_status_are_rejected(spark):
+    # Made-up lines: a notice whose value is null, text after the object, and a status.
+    rows = [("f", 1, '{"id":1,"timestamp_ms":"1","limit":null}'), ("f", 2, '{"id":1,"timestamp_ms":"1"}] junk'),
+            ("f", 3, '{"id":1,"timestamp_ms":"1"}')]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, payload string")
+    from trendwell.sources.landed import parse_landed
+    assert {r["line_no"]: r["reason"] for r in parse_landed(lines).collect()} == {1: "notice", 2: "malformed", 3: None}

@@ -19,15 +19,14 @@ from trendwell.operators import mentions as m
 from trendwell.operators.filters import filter_language
 from trendwell.operators.windows import rank_counts, sliding_counts, windowed_counts
 from trendwell.sources.catalog import EmojiDictionary
-from trendwell.sources.statuses import spread
 from trendwell.session import ensure_checkpoint_dir
 
 RANKED = ["window_start", "window_end", "key", "n", "rank"]
 
 
 def english(statuses: DataFrame, langs: Sequence[str] = ("en",)) -> DataFrame:
-    """Posts in ``langs``, spread over the cluster if the scan is too coarse."""
-    return spread(filter_language(statuses, langs))
+    """Posts in ``langs``."""
+    return filter_language(statuses, langs)
 
 
 def trending(mentions: DataFrame, k: int | None = 5, seconds: int = 1,

@@ -49,6 +49,9 @@ def read_landed_stream(spark: SparkSession, path: str,
     return read_stream(spark, path, schemas.LANDED_LINES, max_files_per_trigger)
 
 
+END_MARK = "end of payload"
+
+
 def repair_surrogates(payload: Column) -> Column:
     """Replace escapes of unpaired UTF-16 surrogates with ``\\uFFFD``.
 
@@ -64,12 +67,17 @@ def parse_landed(lines: DataFrame) -> DataFrame:
 
     ``reason`` is null for accepted lines.
     """
-    wrapped = F.concat(F.lit("["), repair_surrogates(F.col("payload")), F.lit("]"))
+    # The parser stops at the end of the array, so a last element shows that it got there.
+    wrapped = F.concat(F.lit("["), repair_surrogates(F.col("payload")), F.lit(f',{{"id_str":"{END_MARK}"}}]'))
     parsed = lines.select(
         "file_name", "line_no", "payload",
         F.from_json(wrapped, T.ArrayType(schemas.LANDED_STATUS), STRICT_JSON).alias("_arr"))
     j = F.try_element_at(F.col("_arr"), F.lit(1))
-    one_object = (F.size("_arr") == 1) & j.isNotNull()
+    last = F.try_element_at(F.col("_arr"), F.lit(2))
+    one_object = (F.size("_arr") == 2) & j.isNotNull() & F.coalesce(last["id_str"] == END_MARK, F.lit(False))
+    # A notice is told by the member's name; its value may be null.
+    members = F.when(F.col("payload").rlike('"(delete|limit)"'), F.json_object_keys(repair_surrogates(F.col("payload"))))
+    notice = F.coalesce(F.arrays_overlap(members, F.array(F.lit("delete"), F.lit("limit"))), F.lit(False))
     id_from_id = F.when(j["id"].rlike(DIGITS), j["id"].try_cast("long"))
     id_from_str = F.when(j["id_str"].rlike(DIGITS), j["id_str"].try_cast("long"))
     post_id = F.coalesce(id_from_id, id_from_str)
@@ -77,7 +85,7 @@ def parse_landed(lines: DataFrame) -> DataFrame:
     user_id = F.when(j["user"]["id"].rlike(DIGITS), j["user"]["id"].try_cast("long"))
     reason = (F.when(F.col("payload").rlike(BLANK), "blank")
               .when(F.col("_arr").isNull() | ~one_object, "malformed")
-              .when(j["delete"].isNotNull() | j["limit"].isNotNull(), "notice")
+              .when(notice, "notice")
               .when(post_id.isNull() | ts_ms.isNull(), "no_id"))
     return parsed.select(
         "file_name", "line_no", "payload", reason.alias("reason"),

@@ -22,27 +22,16 @@ def required(col: str) -> Column:
 def read_statuses(spark: SparkSession, path: str, check: bool = True) -> DataFrame:
     """Read the statuses table with its declared schema."""
     df = spark.read.schema(schemas.STATUSES).parquet(path)
+    if check:
+        missing = {*schemas.STATUSES_REQUIRED, "text", "lang"}.difference(spark.read.parquet(path).columns)
+        if missing:
+            raise ValueError(f"required columns are missing: {', '.join(sorted(missing))}")
     if not check:
         return df
     return df.select(*[required(c) if c in schemas.STATUSES_REQUIRED else F.col(c)
                        for c in df.columns])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer tasks than cores.
-
-    A Parquet file is split by row groups, so a small table stored as one
-    row group is read by one task.  Large inputs already yield many tasks
-    and are left alone, so no shuffle is added where it would cost.
-    """
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def split_file_path(spark: SparkSession, path: str, schema=schemas.STATUSES) -> tuple[str, str | None]:
     """Turn a path into (folder, file-name filter) for a file stream source.
 
