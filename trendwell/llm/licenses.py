@@ -51,7 +51,8 @@ def _minima(text: Column, step: int) -> Column:
     """The shingles that are a minimum of some window, with their places from 0."""
     def of_window(shingles: Column, start: Column) -> Column:
         def nearest(window: Column) -> Column:
-            found = [F.array_min(F.transform(window, lambda x: x.bitwiseXOR(F.lit(mask)))).bitwiseXOR(F.lit(mask)) for mask in MASKS]
+            found = [F.least(*[F.get(window, F.lit(i)).bitwiseXOR(F.lit(mask)) for i in range(WINDOW_SHINGLES)]).bitwiseXOR(F.lit(mask))
+                     for mask in MASKS]
             return F.transform(F.array_distinct(F.array(*found)),
                                lambda x: F.struct(x.alias("key"), (start + F.array_position(window, x).cast("int") - 2).alias("at")))
         return _bound(F.slice(shingles, start, WINDOW_SHINGLES), nearest)
@@ -76,7 +77,8 @@ def find_licenses(docs: DataFrame, notices: DataFrame | None = None, contained:
         notices = docs.sparkSession.createDataFrame(NOTICES, "license string, text string")
     known = saved(notices.select("license", _shingles(F.col("text")).alias("notice"), F.inline(_minima(F.col("text"), 1))), "notices")
     known = small(known.distinct().withColumnRenamed("at", "offset"))
-    met = (docs.select("doc_id", F.inline(_minima(F.col("text"), STEP))).join(known, "key")
+    # Not inline(): Spark would compute the list twice to leave out empty ones; the join drops them anyway.
+    met = (docs.select("doc_id", F.inline_outer(_minima(F.col("text"), STEP))).join(known, "key")
            .select("doc_id", F.struct("license", "notice", (F.col("at") - F.col("offset")).alias("start")).alias("found"))
            .groupBy("doc_id").agg(F.collect_set("found").alias("found")))
     met = saved(met, "license-places")
