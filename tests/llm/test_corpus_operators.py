@@ -130,6 +130,30 @@ def test_near_copies_share_a_class(spark):
     assert {tuple(r) for r in near_duplicates(spark.createDataFrame(rows, DOCS)).collect()} == {(5, 3), (3, 3), (9, 3), (4, 4), (6, 6), (7, 7)}
 
 
+def test_classes_of_many_near_copies_equal_brute_force(spark):
+    """Copies of copies, and texts with a long passage in common: some reach others only through a third."""
+    pick = random.Random(4)
+    word = lambda: str(pick.random())[2:]
+    passage, bodies = [word() for _ in range(100)], [[word() for _ in range(120)]]
+    for _ in range(70):
+        copy = list(pick.choice(bodies))
+        for _ in range(pick.randint(0, 3)):
+            copy[pick.randrange(len(copy))] = word()
+        bodies.append(copy)
+    bodies += [[word() for _ in range(pick.randint(5, 25))] + passage for _ in range(40)]
+    pick.shuffle(bodies)
+    sets = [{tuple(b[i:i + 5]) for i in range(len(b) - 4)} for b in bodies]
+    expected = list(range(len(bodies)))
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets[:a]):
+            if len(one & other) >= 0.8 * len(one | other) and expected[a] != expected[b]:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if x == high else x for x in expected]
+    rows = [(i, " ".join(b)) for i, b in enumerate(bodies)]
+    assert 5 < len(set(expected)) < 100
+    assert {r[0]: r[1] for r in near_duplicates(spark.createDataFrame(rows, DOCS)).collect()} == dict(enumerate(expected))
+
+
 def test_notices_are_found_in_text(spark):
     rows = [(1, "Some words first. Released under the MIT license, and more words"), (2, "released under a license"), (3, None)]
     assert [(r["doc_id"], r["license"]) for r in find_licenses(spark.createDataFrame(rows, DOCS)).collect()] == [(1, "MIT")]

@@ -23,6 +23,8 @@ from trendwell.llm.tables import saved
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
+#: How many members of each group all others are compared with at first.
+CENTRES = 2
 
 
 def weighted_shingles(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,6 +129,49 @@ def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return with_sets.select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
 
 
+def _shared_rare_shingles(nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of different ``label`` that can still be alike, by the rarest shingle they share.
+
+    Sort the shingles of every text by how many texts have them.  If the first one that two texts share comes
+    late in either, what follows it is too little for ``similarity``; no alike pair is left out.  So texts
+    that have only the common part of a large group meet none of its members.
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, len(batch), 256):
+                part = batch.slice(row, 256)
+                values = [np.frombuffer(v.as_buffer(), np.int64) for v in part["shingles"]]
+                sizes = np.array([len(v) for v in values])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(values)), pa.array(np.repeat(part["node"].to_numpy(), sizes)),
+                                                  pa.array(np.repeat(sizes, sizes))], names=["shingle", "node", "size"])
+
+    share = similarity / (1 + similarity)
+    listed = saved(sets.join(nodes, "node", "left_semi").mapInArrow(spread, "shingle long, node long, size long"), "spread")
+    counts = listed.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    by_text = Window.partitionBy("node")
+    # Shingles that no other text has come first, so their number is where the shared ones start.
+    at = F.col("size") - F.count("*").over(by_text) + F.row_number().over(by_text.orderBy("texts", "shingle")) - 1
+    early = (listed.join(counts, "shingle").withColumn("left", F.col("size") - at)
+             .where(F.col("left") >= similarity * F.col("size") - 1e-6).select("shingle", "node", "size", "left"))
+    early = saved(early.join(nodes, "node"), "rare-shingles")
+
+    # Of the texts with a shingle, the largest class is only looked up, never compared with itself.
+    classes = early.groupBy("shingle", "label").agg(F.count("*").alias("n"))
+    largest = (classes.groupBy("shingle").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("classes"))
+               .where("classes > 1").select("shingle", "largest"))
+    step = lambda size: F.floor(F.log(size) * 20)
+    most = F.least(F.col("left") / share - F.col("size"), F.col("size") / similarity) + 1e-6
+    asking = (early.join(largest, "shingle").where("label <> largest").withColumn("most", most)
+              .where(F.col("most") >= similarity * F.col("size") - 1e-6)
+              .select("shingle", F.col("node").alias("a"), F.col("label").alias("of_a"), F.col("size").alias("size_a"), "most",
+                      F.explode(F.sequence(step(similarity * F.col("size") - 1e-6), step(F.col("most")))).alias("step")))
+    asked = early.withColumn("step", step(F.col("size")))
+    return (asking.join(asked, ["shingle", "step"])
+            .where((F.col("of_a") != F.col("label")) & (F.col("size") <= F.col("most"))
+                   & (F.col("left") >= share * (F.col("size") + F.col("size_a")) - 1e-6))
+            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Give every document the class of those it is linked with: ``doc_id, class_id``.
 
@@ -136,8 +181,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     Words are compared without regard to ASCII case and punctuation.  Equal wordings are taken together
     first.  In each group that shares a band, all members are compared with the one that has most others in its
-    groups, and
-    only groups that this leaves in several classes go on, with twice as many members at a time: no pair
+    groups, then those not alike with the next such one.  Members of groups that this leaves in several classes
+    are compared across classes wherever their rarest shared shingle allows the similarity: no pair
     of different classes is left out, and groups of copies never meet in all pairs.
 
     There is one row per input row.  A text without words, null included, is a class of its own.  Rows with
@@ -150,33 +195,35 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     groups = entries.join(shared, "band")
     # The original of many copies shares more bands with them than they do with each other, so it goes first.
     company = groups.groupBy("node").agg(F.sum("n").alias("company"))
-    groups = saved(groups.join(company, "node").select("band", "node", "company"), "groups")
+    groups = saved(groups.join(company, "node").select("band", "node", "company", F.col("node").alias("label")), "groups")
     nodes = groups.select("node").distinct()
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node", "left_semi")
     sets = saved(_shingle_sets(texts), "shingles")
 
-    links, labels, done, width = None, None, 0, 1
-    while True:
-        place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("company"), "node"))
-        first = groups.withColumn("place", place).where(F.col("place") <= done + width)
-        first = first.where(F.col("place") > done).select("band", F.col("node").alias("a"))
-        pairs = groups.withColumnRenamed("node", "b").join(first, "band").where("a <> b")
-        if labels is not None:
-            of = lambda name: labels.select(F.col("node").alias(name), F.col("label").alias(f"of_{name}"))
-            pairs = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-                     .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links, waiting = None, groups
+    for _ in range(CENTRES):
+        centres = waiting.groupBy("band").agg(F.max_by(F.struct(F.col("node").alias("a"), F.col("label").alias("centre")),
+                                                       F.struct("company", -F.col("node"))).alias("first")).select("band", "first.*")
+        apart = waiting.join(centres, "band").where("label <> centre")
+        pairs = apart.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
         new = _alike(pairs, sets, similarity)
         links = saved(new if links is None else links.union(new), "alike")
         labels = components(links)
-        done, width = done + width, width * 2
-        labelled = groups.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        mixed = (labelled.groupBy("band").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-                 .where((F.col("n") > done + 1) & (F.col("low") < F.col("high"))).select("band"))
-        groups = saved(groups.join(mixed, "band", "left_semi"), "groups")
-        if groups.isEmpty():
-            break
+        groups = _relabelled(groups, labels)
+        now = groups.select("band", "node", "label")
+        centre_now = centres.join(now.withColumnRenamed("node", "a"), ["band", "a"]).select("band", F.col("label").alias("centre"))
+        waiting = saved(now.join(apart.select("band", "node", "company"), ["band", "node"]).join(centre_now, "band")
+                        .where("label <> centre").drop("centre"), "waiting")
+    mixed = groups.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    left = saved(groups.join(mixed, "band", "left_semi").select("node", "label").distinct(), "left")
+    links = saved(links.union(_alike(_shared_rare_shingles(left, sets, similarity), sets, similarity)), "alike")
+    labels = components(links)
     classes = (signed.select("doc_id", "wording").join(wordings.select("wording", "node"), "wording")
                .join(labels, "node", "left").select("doc_id", F.coalesce("label", "node").alias("class_id"))
                .groupBy("doc_id").agg(F.min("class_id").alias("class_id")))
     return docs.select("doc_id").join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+
+
+def _relabelled(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    known = labels.withColumnRenamed("label", "new")
+    return saved(groups.join(known, "node", "left").withColumn("label", F.coalesce("new", "label")).drop("new"), "groups")
