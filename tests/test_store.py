@@ -42,6 +42,23 @@ def test_split_batches_equal_one_batch_and_retries_change_nothing(spark, scratch
     assert _rows(whole.board()) == _rows(jobs.collect_trends_batch(spark, t))
 
 
+def test_board_table_equals_rankings_for_any_window_length(spark, scratch):
+    """The stored board, kept up batch by batch, equals leaderboards and counters computed anew."""
+    t = tables("sf0.001")
+    store = _store(spark, scratch, "minutes", seconds=60)
+    dictionary = store.dictionary(jobs._catalog(spark, t))
+    for i, part in enumerate(jobs._statuses(spark, t).randomSplit([0.5, 0.5], seed=2)):
+        store.apply(part, i, dictionary)
+    stored = spark.read.parquet(store.table("board/batch_id=1"))
+    counters = {r["entry_key"]: r["entry_value"] for r in stored.where("cache = 'Total'").collect()}
+    assert counters == {r["metric"]: r["value"] for r in store.totals().collect()}
+    assert counters["TI"] % 60 == 0
+    boards = stored.where("cache <> 'Total'")
+    named = store.leaderboard().select(jobs.acc.cache_of("kind").alias("cache"), F.col("key").alias("entry_key"),
+                                       F.col("n").alias("entry_value"))
+    assert _rows(boards.select("cache", "entry_key", "entry_value")) == _rows(named)
+
+
 def test_merge_is_not_applied_twice(spark, scratch):
     t = tables("sf0.001")
     base = spark.read.schema(schemas.BOARD_ENTRIES).parquet(f"{t}/board_entries.parquet")
@@ -77,10 +94,17 @@ def test_stream_resumes_without_double_counting(spark, scratch):
 def test_snapshot_text_reads_back_in_rank_order(spark, scratch):
     t = tables("sf0.001")
     ranked = jobs.tr.ranked_counts(jobs._statuses(spark, t), jobs._dictionary(spark, t))
-    path = os.path.join(scratch, "snap")
-    snap.write_snapshots(ranked.where(F.col("kind") != "emoji"), path)
-    back = snap.roundtrip_counts(snap.read_snapshots(spark, path))
-    clean = ranked.where(F.col("kind") != "emoji").join(
+    clean = ranked.join(
         ranked.where(F.col("key").contains("\n") | F.col("key").contains("\r"))
         .select("kind", "window_start").distinct(), ["kind", "window_start"], "left_anti")
-    assert _rows(back) == _rows(clean.select("kind", "window_start", "rank", "key", "n"))
+    assert _rows(jobs.snapshot_roundtrip(spark, t)) == _rows(clean.select("kind", "window_start", "rank", "key", "n"))
+
+
+def test_key_that_breaks_into_well_formed_lines_leaves_out_its_output(spark, scratch):
+    """The keys are made up for this test."""
+    ranked = spark.sql("""SELECT 'hashtag' AS kind, timestamp_seconds(s) AS window_start, r AS rank, k AS key, 3L AS n
+                          FROM VALUES (0, 1, '#a)\\n(2,#b'), (0, 2, '#c'), (1, 1, '#d') AS t(s, r, k)""")
+    path = os.path.join(scratch, "broken")
+    snap.write_snapshots(ranked, path)
+    back = snap.roundtrip_counts(snap.read_snapshots(spark, path), snap.snapshot_lines(ranked))
+    assert [r["key"] for r in back.collect()] == ["#d"]

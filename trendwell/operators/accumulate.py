@@ -113,7 +113,7 @@ def leaderboard_top_n(board: DataFrame, n: int = 10, group: str = "kind", key: s
     return ranked.select(group, F.col("rank").cast("int").alias("rank"), key, value)
 
 
-def totals(volume: DataFrame, top: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+def totals(volume: DataFrame, top: DataFrame, kinds: Sequence[str] = KINDS, seconds: int = 1) -> DataFrame:
     """The counters as ``metric, value``: TW, TI and one per selected tracker.
 
     Tracker counters are the sums of their leaderboards.  Every metric has a
@@ -131,7 +131,7 @@ def totals(volume: DataFrame, top: DataFrame, kinds: Sequence[str] = KINDS) -> D
         F.min(F.when(post, F.col("window_start"))).alias("_first"),
         F.max(F.when(post, F.col("window_start"))).alias("_last"),
         *[F.sum(F.when(F.col("kind") == k, F.col("n"))).alias(METRICS[k]) for k in kinds])
-    ti = ((F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(1_000_000) + F.lit(1)).cast("long")
+    ti = ((F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(1_000_000) + F.lit(seconds)).cast("long")
     names = metric_names(kinds)
     values = agg.select(F.coalesce("TW", F.lit(0)).cast("long").alias("TW"),
                         F.coalesce(ti, F.lit(0)).cast("long").alias("TI"),

@@ -414,9 +414,8 @@ def write_window_snapshots_compat(spark: SparkSession, tables: str) -> DataFrame
 def snapshot_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     """Write the full rankings as text and read them back into counts."""
     ranked = tr.ranked_counts(_statuses(spark, tables), _dictionary(spark, tables))
-    path = new_run_dir(spark, "snapshots")
-    snap.write_snapshots(ranked, path)
-    return snap.roundtrip_counts(snap.read_snapshots(spark, path))
+    lines, path = _write_snapshots(spark, ranked)
+    return snap.roundtrip_counts(snap.read_snapshots(spark, path), lines)
 
 
 def publish_window_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,16 +7,20 @@ A store is a folder of Parquet tables that any application can read:
 * ``topk``    -- per batch, the refreshed ranking (top ``k``, or all rows) of
   every window and kind the batch touched.  Partitioned by ``batch_id``.
 * ``commits`` -- one row per finished batch, with the span of its windows.
+* ``board``   -- per batch, all leaderboards and counters after it, as
+  ``cache, entry_key, entry_value``.  Partitioned by ``batch_id``; any
+  application can read the partition of the newest committed batch.
 * ``base``    -- optional earlier board entries the store starts from.
 * ``dictionary`` -- the emoji dictionary, loaded once per store.
 
 Applying a batch overwrites that batch's partitions, so a retried batch
 changes nothing, and readers only see batches listed in ``commits``, which
-is written last.  Leaderboards and counters are derived on read:
-the current ranking of a window is the one from the latest batch that
-touched it, a leaderboard is the sum of kept rows over windows, and the
-counters are sums of the leaderboards plus post volume and observed time.
-Readers therefore always see the state as of some completed batch.
+is written last.  The current ranking of a window is the one from the latest
+batch that touched it, a leaderboard is the sum of kept rows over windows, and
+the counters are sums of the leaderboards plus post volume and observed time.
+Each batch adds what it changed to the board of the batch before, so batches
+must be applied in order; readers always see the state as of some completed
+batch.
 
 Only windows touched by a batch are re-ranked, and only batches whose window
 span overlaps it are read, so the cost of a batch follows the batch, not the
@@ -49,6 +53,7 @@ COMMITS = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 BASE = schemas.STORE
+BOARD = T.StructType(schemas.STORE.fields + [T.StructField("batch_id", T.LongType())])
 
 
 class TrendStore:
@@ -74,7 +79,7 @@ class TrendStore:
         """
         spark = self.spark
         for name, schema, parts in (("counts", COUNTS, ["batch_id"]), ("topk", TOPK, ["batch_id"]),
-                                    ("commits", COMMITS, ["batch_id"])):
+                                    ("commits", COMMITS, ["batch_id"]), ("board", BOARD, ["batch_id"])):
             (spark.createDataFrame([], schema).write.mode("ignore")
              .partitionBy(*parts).parquet(self.table(name)))
         seed = (base.select("cache", "entry_key", F.col("entry_value").cast("long"))
@@ -120,6 +125,7 @@ class TrendStore:
 
         mine = self._read("counts", COUNTS).where(F.col("batch_id") == batch_id)
         lo, hi = span.get.get("lo"), span.get.get("hi")
+        changes = []
         if lo is not None:
             commits = self._read("commits", COMMITS)
             overlapping = [r["batch_id"] for r in commits.where(
@@ -141,9 +147,18 @@ class TrendStore:
                 full = own
             ranked = rank_counts(full, k=self.k).withColumn("batch_id", F.lit(batch_id).cast("long"))
             self._write_batch(ranked, "topk")
+            kept = self._read("topk", TOPK).where(F.col("batch_id") == batch_id)
+            changes.append(kept.select("kind", "key", "n"))
+            if overlapping:
+                # The rankings that this batch replaces no longer count.
+                before = self._latest(self._read("topk", TOPK).where(
+                    F.col("batch_id").isin(overlapping) & F.col("window_start").between(F.lit(lo), F.lit(hi))))
+                changes.append(before.join(touched, ["window_start", "kind"], "left_semi")
+                               .select("kind", "key", (-F.col("n")).alias("n")))
             if snapshot_dir:
                 from trendwell.sinks.snapshots import write_snapshot_set
                 write_snapshot_set(rank_counts(full), snapshot_dir, batch_id)
+        self._write_board(batch_id, changes, mine.where(F.col("kind") == "post"), lo, hi)
         commit = spark.range(1).select(
             F.lit(lo).cast("timestamp").alias("first_window"),
             F.lit(hi).cast("timestamp").alias("last_window"),
@@ -151,7 +166,47 @@ class TrendStore:
             F.lit(batch_id).cast("long").alias("batch_id"))
         self._write_batch(commit, "commits")
 
+    def _write_board(self, batch_id: int, changes: list[DataFrame], posts: DataFrame, lo, hi) -> None:
+        """Write the board after this batch: the one before it plus ``changes`` (``kind, key, n``)."""
+        past = self._read("commits", COMMITS).where(F.col("batch_id") < batch_id).agg(
+            F.max("batch_id").alias("batch"), F.min("first_window").alias("lo"), F.max("last_window").alias("hi")).first()
+
+        def seconds(first, last) -> int:
+            return int((last - first).total_seconds()) + self.seconds if first else 0
+
+        known = [x for x in (lo, past["lo"]) if x], [x for x in (hi, past["hi"]) if x]
+        observed = seconds(min(known[0], default=None), max(known[1], default=None)) - seconds(past["lo"], past["hi"])
+        total = F.lit(acc.TOTAL_CACHE).alias("cache")
+        board = self._board_after(past["batch"]).unionByName(
+            posts.select(total, F.lit("TW").alias("entry_key"), F.col("n").alias("entry_value"))).unionByName(
+            self.spark.range(1).select(total, F.lit("TI").alias("entry_key"), F.lit(observed).cast("long").alias("entry_value")))
+        for change in changes:
+            change = change.where(F.col("key") != "")
+            metric = F.coalesce(*[F.when(F.col("kind") == k, F.lit(acc.METRICS[k])) for k in self.kinds])
+            board = (board.unionByName(change.select(acc.cache_of("kind").alias("cache"), F.col("key").alias("entry_key"),
+                                                     F.col("n").alias("entry_value")))
+                     .unionByName(change.select(total, metric.alias("entry_key"), F.col("n").alias("entry_value"))))
+        board = (board.groupBy("cache", "entry_key").agg(F.sum("entry_value").cast("long").alias("entry_value"))
+                 .where((F.col("entry_value") != 0) | (F.col("cache") == acc.TOTAL_CACHE)))
+        self._write_batch(board.withColumn("batch_id", F.lit(batch_id).cast("long")), "board")
+
     # -- reading -----------------------------------------------------------
+    def _board_after(self, batch_id: int | None) -> DataFrame:
+        """The board as batch ``batch_id`` left it; None: as the store began."""
+        if batch_id is not None:
+            return self._read("board", BOARD).where(F.col("batch_id") == batch_id).drop("batch_id")
+        counters = self.spark.range(1).select(
+            F.lit(acc.TOTAL_CACHE).alias("cache"), F.explode(F.array(*map(F.lit, acc.metric_names(self.kinds)))).alias("entry_key"),
+            F.lit(0).cast("long").alias("entry_value"))
+        return (self.base().unionByName(counters).groupBy("cache", "entry_key")
+                .agg(F.sum("entry_value").cast("long").alias("entry_value")))
+
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        """Of every window and kind, the rows of the latest batch that ranked it."""
+        latest = rows.groupBy("window_start", "kind").agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(latest, ["window_start", "kind", "batch_id"], "left_semi")
+
     def committed(self) -> DataFrame:
         return self._read("commits", COMMITS).select("batch_id")
 
@@ -174,16 +229,14 @@ class TrendStore:
 
     def top_k(self) -> DataFrame:
         """The current kept rows of every window and kind."""
-        rows = self._committed_rows("topk", TOPK)
-        latest = rows.groupBy("window_start", "kind").agg(F.max("batch_id").alias("batch_id"))
-        return (rows.join(latest, ["window_start", "kind", "batch_id"], "left_semi")
+        return (self._latest(self._committed_rows("topk", TOPK))
                 .select("window_start", "window_end", "kind", "key", "n", "rank"))
 
     def leaderboard(self) -> DataFrame:
         return acc.leaderboard(self.top_k())
 
     def totals(self) -> DataFrame:
-        return acc.totals(self.volume(), self.top_k(), self.kinds)
+        return acc.totals(self.volume(), self.top_k(), self.kinds, self.seconds)
 
     def base(self) -> DataFrame:
         return self._read("base", BASE)
@@ -191,17 +244,10 @@ class TrendStore:
     def board(self) -> DataFrame:
         """The store as another application reads it: ``cache, entry_key, entry_value``.
 
-        Leaderboards per kind, the ``Total`` counters, and the base entries
-        the store started from, added per entry.
+        Leaderboards per kind and the ``Total`` counters after the newest
+        committed batch, with the base entries the store started from.
         """
-        caches = self.leaderboard().select(acc.cache_of("kind").alias("cache"),
-                                           F.col("key").alias("entry_key"),
-                                           F.col("n").alias("entry_value"))
-        counters = self.totals().select(F.lit(acc.TOTAL_CACHE).alias("cache"),
-                                        F.col("metric").alias("entry_key"),
-                                        F.col("value").alias("entry_value"))
-        return (caches.unionByName(counters).unionByName(self.base())
-                .groupBy("cache", "entry_key").agg(F.sum("entry_value").cast("long").alias("entry_value")))
+        return self._board_after(self.committed().agg(F.max("batch_id")).first()[0])
 
 
 def store_top_n(board: DataFrame, n: int = 10) -> DataFrame:

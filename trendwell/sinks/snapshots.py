@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 from trendwell.sinks.tables import read_batches, write_batch
 from trendwell.sources.files import number_lines
 
+#: Text outputs that one task writes.
+OUTPUTS_PER_TASK = 200
+
 LINE = r"(?s)\A\(([0-9]+),(.*)\)\z"
 
 LINES = T.StructType([
@@ -42,14 +45,21 @@ def write_snapshots(ranked: DataFrame, path: str) -> None:
     write_lines(snapshot_lines(ranked), path)
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write ``kind, window_start, rank, line`` rows as one text output per kind and window."""
+def write_lines(lines: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``kind, window_start, rank, line`` rows as one text output per kind and window.
+
+    Creating files costs more than their few lines, so tasks are dealt by the
+    number of outputs; ``lines`` should be a stored table, as it is read twice.
+    ``path`` must be new, unless ``replace`` lets the outputs replace earlier ones.
+    """
+    outputs = lines.select("kind", "window_start").distinct().count()
     lines = lines.withColumn("window", F.unix_millis("window_start"))
-    (lines.repartitionByRange("kind", "window", "rank")
-     .sortWithinPartitions("kind", "window", "rank")
-     .select("line", "kind", "window")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("kind", "window").text(path))
+    writer = (lines.repartitionByRange(-(-outputs // OUTPUTS_PER_TASK) or 1, "kind", "window", "rank")
+              .sortWithinPartitions("kind", "window", "rank")
+              .select("line", "kind", "window").write.partitionBy("kind", "window"))
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.text(path)
 
 
 def write_snapshot_set(ranked: DataFrame, path: str, batch_id: int) -> None:
@@ -66,7 +76,7 @@ def write_snapshot_set(ranked: DataFrame, path: str, batch_id: int) -> None:
     spark = ranked.sparkSession
     recorded = (read_batches(spark, f"{path}/lines", LINES).where(F.col("batch_id") == batch_id)
                 .drop("batch_id"))
-    write_lines(recorded, f"{path}/text")
+    write_lines(recorded, f"{path}/text", replace=True)
 
 
 def read_snapshot_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -96,12 +106,12 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return parsed
 
 
-def roundtrip_counts(snapshots: DataFrame) -> DataFrame:
+def roundtrip_counts(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
     """Counts read back from snapshots: ``kind, window_start, rank, key, n``.
 
-    Outputs holding a line that is not ``(n,key)`` -- a key with a line
-    break splits its line -- are left out whole.
+    ``lines`` are the lines as written.  A key with a line break splits its line
+    in the text, perhaps into lines that look right, so its output is left out whole.
     """
-    bad = (snapshots.where(~F.col("well_formed")).select("kind", "window_start").distinct())
+    bad = lines.where(F.col("line").rlike(r"[\r\n]")).select("kind", "window_start").distinct()
     good = snapshots.join(bad, ["kind", "window_start"], "left_anti")
     return good.select("kind", "window_start", "rank", "key", "n")
