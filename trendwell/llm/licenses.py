@@ -9,8 +9,6 @@ Everything is built-in expressions and joins.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,32 +34,36 @@ NOTICES = (
 )
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
+def _window_minima(texts: DataFrame, step: int) -> DataFrame:
+    """The minimum shingle of every window under every mask, as ``key``.
 
-def _shingles(text: Column) -> Column:
+    Keeps the columns of ``texts``; ``words`` gives the text.  ``window`` is the place of the
+    window's first word, from 0, and ``hashes`` has its shingles, null beyond the end of the text.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)), F.lit(step))
+    # Outer: otherwise Spark would split each text twice, once to leave out empty lists.
+    placed = texts.select("*", F.explode_outer(starts).alias("window"))
+    whole = lambda i: F.col("window") + i + SHINGLE_WORDS <= F.size("words")
+    word = lambda i: F.get("words", F.col("window") + i)
+    names = [f"hash_{i}" for i in range(WINDOW_SHINGLES)]
+    hashed = placed.select("*", *[F.when(whole(i), F.xxhash64(*[word(i + j) for j in range(SHINGLE_WORDS)])).alias(name)
+                                  for i, name in enumerate(names)])
+    minima = [F.least(*[F.col(name).bitwiseXOR(F.lit(mask)) for name in names]).bitwiseXOR(F.lit(mask)) for mask in MASKS]
+    return hashed.select("*", F.explode_outer(F.array(*minima)).alias("key"))
+
+
+def _place_of_key() -> Column:
+    """The place of the word at which a window's minimum starts."""
+    at = F.lit(0)
+    for i in range(1, WINDOW_SHINGLES):
+        at = F.when(F.col("key") == F.col(f"hash_{i}"), i).otherwise(at)
+    return F.col("window") + at
+
+
+def _shingles(listed: Column) -> Column:
     """A hash for every five consecutive words."""
-    starts = lambda w: F.slice(F.sequence(F.lit(1), F.size(w) + 1), 1, F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(0)))
-    return _bound(words(text), lambda w: F.transform(starts(w), lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS))))
-
-
-def _minima(text: Column, step: int) -> Column:
-    """The shingles that are a minimum of some window, with their places from 0."""
-    def of_window(shingles: Column, start: Column) -> Column:
-        def nearest(window: Column) -> Column:
-            found = [F.least(*[F.get(window, F.lit(i)).bitwiseXOR(F.lit(mask)) for i in range(WINDOW_SHINGLES)]).bitwiseXOR(F.lit(mask))
-                     for mask in MASKS]
-            return F.transform(F.array_distinct(F.array(*found)),
-                               lambda x: F.struct(x.alias("key"), (start + F.array_position(window, x).cast("int") - 2).alias("at")))
-        return _bound(F.slice(shingles, start, WINDOW_SHINGLES), nearest)
-
-    def of_text(shingles: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(1), F.size(shingles) + 1, F.lit(step)), lambda i: i <= F.size(shingles))
-        return F.flatten(F.transform(starts, lambda i: of_window(shingles, i)))
-
-    return _bound(_shingles(text), of_text)
+    starts = F.slice(F.sequence(F.lit(1), F.size(listed) + 1), 1, F.greatest(F.size(listed) - SHINGLE_WORDS + 1, F.lit(0)))
+    return F.transform(starts, lambda i: F.xxhash64(F.slice(listed, i, SHINGLE_WORDS)))
 
 
 def find_licenses(docs: DataFrame, notices: DataFrame | None = None, contained: float = CONTAINED) -> DataFrame:
@@ -75,25 +77,24 @@ def find_licenses(docs: DataFrame, notices: DataFrame | None = None, contained:
     """
     if notices is None:
         notices = docs.sparkSession.createDataFrame(NOTICES, "license string, text string")
-    known = saved(notices.select("license", _shingles(F.col("text")).alias("notice"), F.inline(_minima(F.col("text"), 1))), "notices")
-    known = small(known.distinct().withColumnRenamed("at", "offset"))
-    # Not inline(): Spark would compute the list twice to leave out empty ones; the join drops them anyway.
-    met = (docs.select("doc_id", F.inline_outer(_minima(F.col("text"), STEP))).join(known, "key")
-           .select("doc_id", F.struct("license", "notice", (F.col("at") - F.col("offset")).alias("start")).alias("found"))
-           .groupBy("doc_id").agg(F.collect_set("found").alias("found")))
-    met = saved(met, "license-places")
-
-    def laid(shingles: Column) -> Column:
-        def share(found: Column) -> Column:
-            # Words put in or left out move the rest of the notice by a little.
-            room = F.ceil(F.size(found["notice"]) * (1 - contained)).cast("int")
-            low = F.greatest(found["start"] - room, F.lit(0))
-            text = F.slice(shingles, low + 1, found["start"] + F.size(found["notice"]) + room - low)
-            return F.struct(found["license"].alias("license"), F.greatest(found["start"], F.lit(0)).alias("start"),
-                            (F.size(F.array_intersect(found["notice"], text)) / F.size(F.array_distinct(found["notice"]))).alias("share"))
-        return F.transform("found", share)
-
-    return (docs.select("doc_id", "text").join(met, "doc_id")
-            .select("doc_id", F.inline(_bound(_shingles(F.col("text")), laid))).where(F.col("share") >= contained)
-            .groupBy("doc_id", "license")
-            .agg(F.max("share").alias("containment"), F.min("start").alias("first_word"), F.count_distinct("start").alias("n_places")))
+    templates = notices.select("license", words(F.col("text")).alias("words"))
+    known = (_window_minima(templates, 1).where("key is not null")
+             .select("key", "license", _shingles(F.col("words")).alias("notice"), _place_of_key().alias("offset")).distinct())
+    known = small(saved(known, "notices"))
+
+    # Words put in or left out move the rest of the notice by a little.
+    size = F.size("notice")
+    room = F.ceil(size * (1 - contained)).cast("int")
+    start = _place_of_key() - F.col("offset")
+    low = F.greatest(start - room, F.lit(0))
+    around = F.slice("words", low + 1, F.greatest(start + size + room - low, F.lit(0)) + SHINGLE_WORDS - 1)
+    texts = docs.select("doc_id", words(F.col("text")).alias("words"))
+    met = (_window_minima(texts, STEP).join(known, "key")
+           .select("doc_id", "license", "notice", F.greatest(start, F.lit(0)).alias("start"), around.alias("around")))
+    share = F.size(F.array_intersect("notice", _shingles(F.col("around")))) / F.size(F.array_distinct("notice"))
+    found = F.col("share") >= contained
+    # Kept out of a filter before the grouping: Spark would make it part of the join, which would then copy every text for each window.
+    return (met.withColumn("share", share).groupBy("doc_id", "license")
+            .agg(F.max("share").alias("containment"), F.min(F.when(found, F.col("start"))).alias("first_word"),
+                 F.count_distinct(F.when(found, F.col("start"))).alias("n_places"))
+            .where(F.col("containment") >= contained))
