@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendwell.llm.tables import saved
+
 ALLOW, BLOCK = "allow", "block"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -65,6 +67,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], depth: int = 4, support:
             .withColumn("found", _matching(rules, F.col("host"), F.col("path")))
             .withColumn("parts", F.filter(F.split("path", "/"), lambda x: x != ""))
             .withColumn("template", F.lit("")))
+    # Each level reads the one before three times, so it is written rather than computed again.
+    urls = saved(urls, "urls")
     for level in range(depth):
         part = F.get("parts", F.lit(level))
         urls = urls.withColumn("part", F.when(part.rlike("[0-9]"), "*").otherwise(part))
@@ -76,6 +80,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], depth: int = 4, support:
                 .withColumn("template", F.when(F.col("part").isNull(), F.col("template"))
                             .otherwise(F.concat("template", F.lit("/"), F.when(F.col("fixed"), F.col("part")).otherwise("*"))))
                 .drop("fixed", "part"))
+        urls = saved(urls, "urls")
 
     blocked = F.count_if(F.col("found.verdict") == BLOCK)
     leaves = urls.groupBy("host", "template").agg(F.count("found.verdict").alias("n"), blocked.alias("b"))
