@@ -122,6 +122,15 @@ def test_later_runs_of_lines_go(spark):
     assert {r[0]: r[1] for r in found} == {1: "a\nb\nc\nd", 2: "x\ny", 3: "a\nb\nz", 4: None, 5: ""}
 
 
+def test_later_paragraphs_of_one_or_two_lines_go(spark):
+    line = lambda name, size: " ".join(f"{name}{i}" for i in range(size))
+    one, half, rest, short = line("a", 50), line("b", 20), line("c", 30), line("d", 49)
+    rows = [(1, f"{one}\nx"), (2, f"y\n{one}"), (3, one), (4, f"{half}\n\n{rest}\nz"), (5, f"v\n{half}\n{rest}"),
+            (6, f"{rest}\n{half}"), (7, short), (8, f"{short}\nw"), (9, f"{one}\nu\n{one}")]
+    found = remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r[0]: r[1] for r in found} == {**dict(rows), 2: "y", 3: "", 5: "v", 9: "u"}
+
+
 def test_near_copies_share_a_class(spark):
     pick = random.Random(5)
     words = [str(pick.random())[2:] for _ in range(200)]

@@ -3,7 +3,8 @@
 Of every few consecutive lines, the one with the least hash is a fingerprint, so any
 repeated run of that many lines has a common fingerprint.  Only where a fingerprint occurs
 again are the lines around it compared, to the left and to the right; overlapping
-matches add up to the whole repeated run.
+matches add up to the whole repeated run.  Runs of fewer lines have fingerprints too if they
+are long, so a repeated paragraph is found even if it is one line.
 """
 
 from __future__ import annotations
@@ -20,34 +21,44 @@ from trendwell.llm import hashing
 from trendwell.llm.tables import saved
 
 RUN_LINES = 3
+RUN_WORDS = 50
 LINE_BYTES = np.array([b != 10 for b in range(256)])
 
 
-def fingerprints(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
-    """A row for each fingerprint with the runs of ``run_lines`` lines that chose it.
+def fingerprints(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
+    """A row for each fingerprint with the runs that chose it: of ``run_lines`` lines, or fewer with ``run_words`` words.
 
     Returns ``fingerprint, doc_id, runs``; a run has the hash of its lines and the numbers of its
-    first and last line.  Empty lines are passed over.
+    first and last line.  Empty lines are passed over.  White space parts words.
     """
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for first, data, offsets in hashing.text_chunks(batch["text"]):
                 starts, ends, text = hashing.words_of(data, offsets, LINE_BYTES)
-                if len(starts) < run_lines:
-                    continue
                 breaks = np.concatenate(([0], np.cumsum(data == 10)))
                 number = breaks[starts] - breaks[offsets[text]]
                 lines = hashing.spans(hashing.running(hashing.BYTE_VALUES[data]), starts, ends)
-                runs = np.flatnonzero(text[:len(text) - run_lines + 1] == text[run_lines - 1:])
-                chosen = hashing.anchors(lines, run_lines)[runs]
-                keys = hashing.windows(hashing.running(lines), run_lines)[runs]
+                words = np.searchsorted(hashing.words_of(data, offsets, hashing.SPACED)[0], np.append(starts, len(data)))
+                found = []
+                for size in range(1, min(run_lines, len(starts)) + 1):
+                    counts = text[:len(text) - size + 1] == text[size - 1:]
+                    if size < run_lines:
+                        counts &= words[size:] - words[:-size] >= run_words
+                    runs = np.flatnonzero(counts)
+                    found.append((hashing.anchors(lines, size)[runs], hashing.windows(hashing.running(lines), size)[runs], runs, runs + size - 1))
+                if not found:
+                    continue
+                chosen, keys, first_line, last_line = (np.concatenate(x) for x in zip(*found, strict=True))
+                order = np.argsort(chosen, kind="stable")
+                chosen = chosen[order]
                 new = np.flatnonzero(hashing.run_starts(chosen))
                 at = chosen[new]
                 run = pa.StructArray.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(number[runs].astype(np.int32)), pa.array(number[runs + run_lines - 1].astype(np.int32))],
+                    [pa.array(keys[order].view(np.int64)), pa.array(number[first_line[order]].astype(np.int32)),
+                     pa.array(number[last_line[order]].astype(np.int32))],
                     names=["key", "first", "last"])
-                lists = pa.ListArray.from_arrays(pa.array(np.append(new, len(runs)), pa.int32()), run)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(new, len(chosen)), pa.int32()), run)
                 yield pa.RecordBatch.from_arrays([pa.array(lines[at].view(np.int64)), pa.array(doc_ids[text[at] + first]), lists],
                                                  names=["fingerprint", "doc_id", "runs"])
 
@@ -55,15 +66,15 @@ def fingerprints(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
         choose, "fingerprint long, doc_id long, runs array<struct<key:long,first:int,last:int>>")
 
 
-def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
-    """Cut runs of at least ``run_lines`` lines that occurred before, by ``doc_id`` and then by place.
+def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
+    """Cut runs of at least ``run_lines`` lines or ``run_words`` words that occurred before, by ``doc_id`` and then by place.
 
-    The first occurrence stays.  Single lines that many documents share stay too, for they are
+    The first occurrence stays.  Short single lines that many documents share stay too, for they are
     no run.  Returns all columns of ``docs`` with the shorter ``text``, and ``n_lines_removed``.  A text of
     which nothing is left is empty, and a null text stays null.  Rows with the same ``doc_id`` count as
     one document and take nothing from each other.
     """
-    marks = saved(fingerprints(docs, run_lines), "line-fingerprints")
+    marks = saved(fingerprints(docs, run_lines, run_words), "line-fingerprints")
     again = marks.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
     runs = marks.join(again, "fingerprint").select("doc_id", F.explode("runs").alias("run")).select("doc_id", "run.*")
     earliest = runs.groupBy("key").agg(F.min(F.struct("doc_id", "first")).alias("kept"), F.count("*").alias("n")).where("n > 1")
