@@ -18,7 +18,7 @@ from trendwell.llm.queries import URL_RULES, tokenizer_path
 from trendwell.llm.repeated_lines import remove_repeated_lines
 from trendwell.llm.repeated_passages import remove_repeated_passages
 from trendwell.llm.repeated_strings import remove_repeated_strings
-from trendwell.llm.urls import judge_urls
+from trendwell.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
 
 DOCS = "doc_id long, text string"
 
@@ -107,6 +107,16 @@ def test_longest_rule_judges_an_address(spark):
         4: ("", "", None), 5: ("", "", None), 6: ("x.org", "", None)}
 
 
+def test_small_hosts_lean_on_the_same_section_elsewhere(spark):
+    """One host has labels for two sections; hosts with one page of each have none."""
+    rows = [(i, f"http://a.org/{'good' if i % 2 else 'bad'}/{i}") for i in range(40)]
+    rows += [(100 + i, f"http://b{i}.net/{'good' if i % 2 else 'bad'}/page") for i in range(10)]
+    rules = [UrlRule(ALLOW, "org", "/good/"), UrlRule(BLOCK, "org", "/bad/")]
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()
+    assert {r["page_id"]: r["verdict"] for r in found} == {i: ALLOW if i % 2 else BLOCK for i, _ in rows}
+    assert {r["template"] for r in found if r["page_id"] in (100, 101)} == {"/bad/page", "/good/page"}
+
+
 def test_nearest_equals_comparing_all(spark):
     pick = random.Random(3)
     rows = [(i, [pick.gauss(0, 1) for _ in range(8)]) for i in range(80)] + [(100, None), (101, [0.0] * 8), (102, [float("nan")] * 8)]

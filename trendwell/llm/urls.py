@@ -1,11 +1,11 @@
 """Judge page addresses by given rules and, elsewhere, by what their path templates have in common.
 
 The pages that a rule judges serve as labels.  Each host's paths form a tree of
-segments.  Segments that vary, such as numbers or names seen rarely, become a
-wildcard; siblings with a like share of blocked pages are taken together; and a
+segments.  Segments that vary, such as numbers or names that few addresses of all hosts
+have, become a wildcard; siblings with a like share of blocked pages are taken together; and a
 template is blocked if most of its labelled pages are.  A template with few labels
-leans on the same template at other hosts.  Everything is built-in expressions,
-joins and grouping.
+leans on the same template at other hosts, and that one on the branches above it.
+Everything is built-in expressions, joins and grouping.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendwell.llm.tables import saved
+from trendwell.llm.tables import saved, small
 
 ALLOW, BLOCK = "allow", "block"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -48,13 +48,39 @@ def _matching(rules: list[UrlRule], host: Column, path: Column) -> Column:
     return found
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], depth: int = 4, support: int = 20, share: float = 0.01,
+def _templates(urls: DataFrame, depth: int, support: int) -> DataFrame:
+    """The template of every path that has segments: the first ``depth``, with a wildcard for those that vary."""
+    parts = F.slice(F.filter(F.split("path", "/"), lambda x: x != ""), 1, depth)
+    # An address counts once, however many pages have it: a name that leads to one text is no section.
+    names = (urls.select("host", "path").distinct().select(F.explode(F.array_distinct(parts)).alias("part"))
+             .where(~F.col("part").rlike("[0-9]")).groupBy("part").agg(F.count("*").alias("n"))
+             .where(F.col("n") >= support).select("part", F.col("part").alias("name")))
+    return (urls.select("path").distinct().select("path", F.posexplode(parts).alias("level", "part"))
+            .join(small(saved(names, "names")), "part", "left")
+            .groupBy("path").agg(F.sort_array(F.collect_list(F.struct("level", F.coalesce("name", F.lit("*")).alias("name")))).alias("names"))
+            .select("path", F.concat(F.lit("/"), F.array_join("names.name", "/")).alias("template")))
+
+
+def _shares_everywhere(leaves: DataFrame, weight: float) -> DataFrame:
+    """For every template, as ``prior``, the share of blocked pages over all hosts, smoothed from the root down."""
+    names = F.split("template", "/")
+    branches = F.transform(F.sequence(F.lit(1), F.size(names)), lambda i: F.array_join(F.slice(names, F.lit(1), i), "/"))
+    above = (leaves.groupBy("template").agg(F.sum("n").alias("n"), F.sum("b").alias("b"))
+             .select("template", "n", "b", F.posexplode(branches).alias("level", "branch")))
+    counts = saved(above.groupBy("branch").agg(F.sum("n").alias("n"), F.sum("b").alias("b")), "branches")
+    lean = lambda prior, x: F.when(x["level"] == 0, x["b"] / F.greatest(x["n"], F.lit(1))).otherwise((x["b"] + weight * prior) / (x["n"] + weight))
+    return (above.select("template", "level", "branch").join(small(counts), "branch")
+            .groupBy("template").agg(F.sort_array(F.collect_list(F.struct("level", "n", "b"))).alias("way"))
+            .select("template", F.aggregate("way", F.lit(0.0), lean).alias("prior")))
+
+
+def judge_urls(pages: DataFrame, rules: list[UrlRule], depth: int = 4, support: int = 10,
                weight: float = 5.0, threshold: float = 0.5) -> DataFrame:
     """Allow or block every page by the longest rule that fits its address, else by its path template.
 
     ``depth`` is the number of leading segments that tell templates apart.  A segment stays
-    in the template if it has no digit and at least ``support`` pages and that
-    ``share`` of its parent's; else it is a wildcard.  ``weight`` is the number of labelled pages
+    in the template if it has no digit and at least ``support`` different addresses, over all
+    hosts, have it; else it is a wildcard.  ``weight`` is the number of labelled pages
     that evidence from elsewhere counts as.  A page is blocked if the smoothed share of
     blocked pages exceeds ``threshold``; without any label all are allowed.
 
@@ -64,32 +90,16 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], depth: int = 4, support:
     """
     host, path = url_parts(F.col("url"))
     urls = (pages.select("page_id", host.alias("host"), path.alias("path"))
-            .withColumn("found", _matching(rules, F.col("host"), F.col("path")))
-            .withColumn("parts", F.filter(F.split("path", "/"), lambda x: x != ""))
-            .withColumn("template", F.lit("")))
-    # Each level reads the one before three times, so it is written rather than computed again.
+            .withColumn("found", _matching(rules, F.col("host"), F.col("path"))))
+    # Read several times, so it is written rather than computed again.
     urls = saved(urls, "urls")
-    for level in range(depth):
-        part = F.get("parts", F.lit(level))
-        urls = urls.withColumn("part", F.when(part.rlike("[0-9]"), "*").otherwise(part))
-        seen = urls.where("part is not null and part <> '*'").groupBy("host", "template", "part").agg(F.count("*").alias("n"))
-        parents = urls.where("part is not null").groupBy("host", "template").agg(F.count("*").alias("all"))
-        fixed = (seen.where(F.col("n") >= support).join(parents, ["host", "template"])
-                 .where(F.col("n") >= share * F.col("all")).select("host", "template", "part", F.lit(True).alias("fixed")))
-        urls = (urls.join(fixed, ["host", "template", "part"], "left")
-                .withColumn("template", F.when(F.col("part").isNull(), F.col("template"))
-                            .otherwise(F.concat("template", F.lit("/"), F.when(F.col("fixed"), F.col("part")).otherwise("*"))))
-                .drop("fixed", "part"))
-        urls = saved(urls, "urls")
+    urls = saved(urls.join(_templates(urls, depth, support), "path", "left").withColumn("template", F.coalesce("template", F.lit(""))), "urls")
 
     blocked = F.count_if(F.col("found.verdict") == BLOCK)
     leaves = urls.groupBy("host", "template").agg(F.count("found.verdict").alias("n"), blocked.alias("b"))
     smooth = lambda b, n, prior: (b + weight * prior) / (n + weight)
-    total = leaves.agg((F.sum("b") / F.greatest(F.sum("n"), F.lit(1))).alias("overall"))
-    everywhere = (leaves.groupBy("template").agg(F.sum("n").alias("tn"), F.sum("b").alias("tb"))
-                  .join(F.broadcast(total)).select("template", smooth(F.col("tb"), F.col("tn"), F.coalesce("overall", F.lit(0.0))).alias("prior")))
     # Siblings alike in their share of blocked pages are one branch.
-    scored = (leaves.join(everywhere, "template")
+    scored = (leaves.join(_shares_everywhere(leaves, weight), "template")
               .withColumn("parent", F.regexp_replace("template", "/[^/]*$", ""))
               .withColumn("alike", F.round(smooth(F.col("b"), F.col("n"), F.col("prior")) * 5)))
     branches = scored.groupBy("host", "parent", "alike").agg(F.sum("n").alias("bn"), F.sum("b").alias("bb"))
