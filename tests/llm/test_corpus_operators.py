@@ -117,6 +117,14 @@ def test_small_hosts_lean_on_the_same_section_elsewhere(spark):
     assert {r["template"] for r in found if r["page_id"] in (100, 101)} == {"/bad/page", "/good/page"}
 
 
+def test_branches_far_down_a_path_are_told_apart(spark):
+    """Only the fifth segment parts blocked from allowed pages; a rule judges those of the first days."""
+    rows = [(i, f"http://a.org/2026/03/{i // 2}/news/{'good' if i % 2 else 'bad'}/{i}") for i in range(60)]
+    rules = [UrlRule(ALLOW if i % 2 else BLOCK, "a.org", f"/2026/03/{i // 2}/news/{'good' if i % 2 else 'bad'}/") for i in range(40)]
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()
+    assert {r["page_id"]: r["verdict"] for r in found} == {i: ALLOW if i % 2 else BLOCK for i, _ in rows}
+
+
 def test_nearest_equals_comparing_all(spark):
     pick = random.Random(3)
     rows = [(i, [pick.gauss(0, 1) for _ in range(8)]) for i in range(80)] + [(100, None), (101, [0.0] * 8), (102, [float("nan")] * 8)]

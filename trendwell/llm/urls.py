@@ -48,9 +48,9 @@ def _matching(rules: list[UrlRule], host: Column, path: Column) -> Column:
     return found
 
 
-def _templates(urls: DataFrame, depth: int, support: int) -> DataFrame:
-    """The template of every path that has segments: the first ``depth``, with a wildcard for those that vary."""
-    parts = F.slice(F.filter(F.split("path", "/"), lambda x: x != ""), 1, depth)
+def _templates(urls: DataFrame, support: int) -> DataFrame:
+    """The template of every path that has segments: all of them, with a wildcard for those that vary."""
+    parts = F.filter(F.split("path", "/"), lambda x: x != "")
     # An address counts once, however many pages have it: a name that leads to one text is no section.
     names = (urls.select("host", "path").distinct().select(F.explode(F.array_distinct(parts)).alias("part"))
              .where(~F.col("part").rlike("[0-9]")).groupBy("part").agg(F.count("*").alias("n"))
@@ -74,14 +74,13 @@ def _shares_everywhere(leaves: DataFrame, weight: float) -> DataFrame:
             .select("template", F.aggregate("way", F.lit(0.0), lean).alias("prior")))
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], depth: int = 4, support: int = 10,
-               weight: float = 5.0, threshold: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[UrlRule], support: int = 10, weight: float = 5.0,
+               threshold: float = 0.5) -> DataFrame:
     """Allow or block every page by the longest rule that fits its address, else by its path template.
 
-    ``depth`` is the number of leading segments that tell templates apart.  A segment stays
-    in the template if it has no digit and at least ``support`` different addresses, over all
-    hosts, have it; else it is a wildcard.  ``weight`` is the number of labelled pages
-    that evidence from elsewhere counts as.  A page is blocked if the smoothed share of
+    All segments of a path tell templates apart.  A segment stays in the template if it has no
+    digit and at least ``support`` different addresses, over all hosts, have it; else it is a
+    wildcard.  ``weight`` is the number of labelled pages that evidence from elsewhere counts as.  A page is blocked if the smoothed share of
     blocked pages exceeds ``threshold``; without any label all are allowed.
 
     Returns ``page_id, host, path, rule, verdict, template, blocked_share``, one row per
@@ -93,7 +92,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], depth: int = 4, support:
             .withColumn("found", _matching(rules, F.col("host"), F.col("path"))))
     # Read several times, so it is written rather than computed again.
     urls = saved(urls, "urls")
-    urls = saved(urls.join(_templates(urls, depth, support), "path", "left").withColumn("template", F.coalesce("template", F.lit(""))), "urls")
+    urls = saved(urls.join(_templates(urls, support), "path", "left").withColumn("template", F.coalesce("template", F.lit(""))), "urls")
 
     blocked = F.count_if(F.col("found.verdict") == BLOCK)
     leaves = urls.groupBy("host", "template").agg(F.count("found.verdict").alias("n"), blocked.alias("b"))
