@@ -184,3 +184,10 @@ def test_classes_of_many_near_copies_equal_brute_force(spark):
 def test_notices_are_found_in_text(spark):
     rows = [(1, "Some words first. Released under the MIT license, and more words"), (2, "released under a license"), (3, None)]
     assert [(r["doc_id"], r["license"]) for r in find_licenses(spark.createDataFrame(rows, DOCS)).collect()] == [(1, "MIT")]
+
+
+def test_notices_of_five_words_are_found_at_every_place(spark):
+    pick = random.Random(6)
+    word = lambda: f"w{pick.random()}"[4:]
+    rows = [(i, " ".join([word() for _ in range(i % 8)] + ["Released under the MIT License"] + [word() for _ in range(i // 8 % 8)])) for i in range(6400)]
+    assert find_licenses(spark.createDataFrame(rows, DOCS)).where("license = 'MIT'").count() >= 0.999 * len(rows)

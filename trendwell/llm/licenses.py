@@ -1,8 +1,9 @@
 """Find license notices in documents by MinHash over overlapping windows of words.
 
-Windows of eight words, two apart, have four shingles of five words each, so every shingle
-lies in two windows.  Eight minimum hashes make eight bands of one row: a notice of a single shingle
-meets one of its two windows with a probability of 0.99, longer notices with over 0.999.  The
+Windows of eight words have four shingles of five words each.  They are one word apart and
+start before the text and end after it, so every shingle lies in four windows.  Twelve minimum
+hashes make twelve bands of one row: a notice of a single shingle meets one of its windows with a
+probability of over 0.999 at every place of a text, longer notices nearly always.  The
 notice is then laid over the text at that place and its shingles are counted exactly.
 Everything is built-in expressions and joins.
 """
@@ -17,10 +18,9 @@ from trendwell.llm.tables import saved, small
 
 SHINGLE_WORDS = 5
 WINDOW_SHINGLES = 4
-STEP = 2
 CONTAINED = 0.8
 #: Each picks the shingle whose hash is nearest to it; hashes are uniform, so every shingle is as likely.
-MASKS = [(i * 0x9E3779B97F4A7C15) % 2**64 - 2**63 for i in range(1, 9)]
+MASKS = [(i * 0x9E3779B97F4A7C15) % 2**64 - 2**63 for i in range(1, 13)]
 
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -34,22 +34,22 @@ NOTICES = (
 )
 
 
-def _window_minima(texts: DataFrame, step: int) -> DataFrame:
-    """The minimum shingle of every window under every mask, as ``key``.
+def _window_minima(texts: DataFrame) -> DataFrame:
+    """The minimum shingles of every window under all masks, each once, as ``key``.
 
     Keeps the columns of ``texts``; ``words`` gives the text.  ``window`` is the place of the
-    window's first word, from 0, and ``hashes`` has its shingles, null beyond the end of the text.
+    window's first word, negative before the text, and ``hash_0`` and so on are its shingles, null outside the text.
     """
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)), F.lit(step))
+    starts = F.sequence(F.lit(1 - WINDOW_SHINGLES), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(1 - WINDOW_SHINGLES)))
     # Outer: otherwise Spark would split each text twice, once to leave out empty lists.
     placed = texts.select("*", F.explode_outer(starts).alias("window"))
-    whole = lambda i: F.col("window") + i + SHINGLE_WORDS <= F.size("words")
+    whole = lambda i: (F.col("window") + i >= 0) & (F.col("window") + i + SHINGLE_WORDS <= F.size("words"))
     word = lambda i: F.get("words", F.col("window") + i)
     names = [f"hash_{i}" for i in range(WINDOW_SHINGLES)]
     hashed = placed.select("*", *[F.when(whole(i), F.xxhash64(*[word(i + j) for j in range(SHINGLE_WORDS)])).alias(name)
                                   for i, name in enumerate(names)])
     minima = [F.least(*[F.col(name).bitwiseXOR(F.lit(mask)) for name in names]).bitwiseXOR(F.lit(mask)) for mask in MASKS]
-    return hashed.select("*", F.explode_outer(F.array(*minima)).alias("key"))
+    return hashed.select("*", F.explode_outer(F.array_distinct(F.array(*minima))).alias("key"))
 
 
 def _place_of_key() -> Column:
@@ -78,7 +78,7 @@ def find_licenses(docs: DataFrame, notices: DataFrame | None = None, contained:
     if notices is None:
         notices = docs.sparkSession.createDataFrame(NOTICES, "license string, text string")
     templates = notices.select("license", words(F.col("text")).alias("words"))
-    known = (_window_minima(templates, 1).where("key is not null")
+    known = (_window_minima(templates).where("key is not null")
              .select("key", "license", _shingles(F.col("words")).alias("notice"), _place_of_key().alias("offset")).distinct())
     known = small(saved(known, "notices"))
 
@@ -89,7 +89,7 @@ def find_licenses(docs: DataFrame, notices: DataFrame | None = None, contained:
     low = F.greatest(start - room, F.lit(0))
     around = F.slice("words", low + 1, F.greatest(start + size + room - low, F.lit(0)) + SHINGLE_WORDS - 1)
     texts = docs.select("doc_id", words(F.col("text")).alias("words"))
-    met = (_window_minima(texts, STEP).join(known, "key")
+    met = (_window_minima(texts).join(known, "key")
            .select("doc_id", "license", "notice", F.greatest(start, F.lit(0)).alias("start"), around.alias("around")))
     share = F.size(F.array_intersect("notice", _shingles(F.col("around")))) / F.size(F.array_distinct("notice"))
     found = F.col("share") >= contained
