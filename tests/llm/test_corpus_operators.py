@@ -191,3 +191,21 @@ def test_notices_of_five_words_are_found_at_every_place(spark):
     word = lambda: f"w{pick.random()}"[4:]
     rows = [(i, " ".join([word() for _ in range(i % 8)] + ["Released under the MIT License"] + [word() for _ in range(i // 8 % 8)])) for i in range(6400)]
     assert find_licenses(spark.createDataFrame(rows, DOCS)).where("license = 'MIT'").count() >= 0.999 * len(rows)
+
+
+def test_usual_forms_of_licenses_are_told_apart(spark):
+    gnu = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by "
+           "the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+    forms = [
+        ("GPL-2.0", gnu.format("program", ";", "General", ";", "2")), ("GPL-3.0", gnu.format("program", ":", "General", ",", "3")),
+        ("LGPL-2.1", gnu.format("library", ";", "Lesser General", ";", "2.1")), ("MIT", "This project is licensed under the MIT License"),
+        ("ISC", "It is released under the ISC license."), ("CC-BY-SA-3.0", "Text is available under CC BY-SA 3.0"),
+        ("CC-BY-4.0", "Licensed under CC BY 4.0"), ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."), ("GPL-2.0", "GNU General Public License, version 2"),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License)"), ("LGPL-2.1", "under the GNU LGPL v2.1 or later"),
+    ]
+    rows = [(i, f"Some words first. {text} And some more words.") for i, (_, text) in enumerate(forms)]
+    rows.append((99, "Licensed under the Apache License, Version 2.0. Released under the MIT License."))
+    found = {(r["doc_id"], r["license"], r["n_places"]) for r in find_licenses(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {(i, name, 1) for i, (name, _) in enumerate(forms)} | {(99, "Apache-2.0", 1), (99, "MIT", 1)}

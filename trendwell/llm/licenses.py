@@ -4,16 +4,18 @@ Windows of eight words have four shingles of five words each.  They are one word
 start before the text and end after it, so every shingle lies in four windows.  Twelve minimum
 hashes make twelve bands of one row: a notice of a single shingle meets one of its windows with a
 probability of over 0.999 at every place of a text, longer notices nearly always.  The
-notice is then laid over the text at that place and its shingles are counted exactly.
+notice is then laid over the text at that place and its shingles are counted exactly.  Where
+several notices share words of the text, such as those of two versions, the best match stands.
 Everything is built-in expressions and joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendwell.llm.contamination import words
+from trendwell.llm.license_notices import NOTICES
 from trendwell.llm.tables import saved, small
 
 SHINGLE_WORDS = 5
@@ -22,17 +24,6 @@ CONTAINED = 0.8
 #: Each picks the shingle whose hash is nearest to it; hashes are uniform, so every shingle is as likely.
 MASKS = [(i * 0x9E3779B97F4A7C15) % 2**64 - 2**63 for i in range(1, 13)]
 
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-)
-
 
 def _window_minima(texts: DataFrame) -> DataFrame:
     """The minimum shingles of every window under all masks, each once, as ``key``.
@@ -70,7 +61,8 @@ def find_licenses(docs: DataFrame, notices: DataFrame | None = None, contained:
     """Find the notices of which a document has at least the share ``contained`` of all shingles in one place.
 
     ``notices`` has ``license, text``; several texts may stand for one license.  Words are
-    compared without regard to case and punctuation.  Returns ``doc_id, license, containment,
+    compared without regard to case and punctuation.  Of notices that share words of the text, only the
+    one with the largest share counts, then the longest; equals all count.  Returns ``doc_id, license, containment,
     first_word, n_places``: a row for each license that a document names, with the best match's share and
     the place of the first.  Texts and notices of fewer than five words, null included, match
     nothing.  Rows with the same ``doc_id`` are judged as one document; other columns are ignored.
@@ -90,11 +82,14 @@ def find_licenses(docs: DataFrame, notices: DataFrame | None = None, contained:
     around = F.slice("words", low + 1, F.greatest(start + size + room - low, F.lit(0)) + SHINGLE_WORDS - 1)
     texts = docs.select("doc_id", words(F.col("text")).alias("words"))
     met = (_window_minima(texts).join(known, "key")
-           .select("doc_id", "license", "notice", F.greatest(start, F.lit(0)).alias("start"), around.alias("around")))
+           .select("doc_id", "license", "notice", F.greatest(start, F.lit(0)).alias("start"), _place_of_key().alias("place"), around.alias("around")))
     share = F.size(F.array_intersect("notice", _shingles(F.col("around")))) / F.size(F.array_distinct("notice"))
-    found = F.col("share") >= contained
     # Kept out of a filter before the grouping: Spark would make it part of the join, which would then copy every text for each window.
-    return (met.withColumn("share", share).groupBy("doc_id", "license")
-            .agg(F.max("share").alias("containment"), F.min(F.when(found, F.col("start"))).alias("first_word"),
-                 F.count_distinct(F.when(found, F.col("start"))).alias("n_places"))
-            .where(F.col("containment") >= contained))
+    matches = (met.select("doc_id", "license", "start", "place", F.struct(share.alias("share"), F.size("notice").alias("size")).alias("match"))
+               .groupBy("doc_id", "place", "license", "start", "match.size").agg(F.max("match").alias("match"))
+               .where(F.col("match.share") >= contained))
+    best = F.max("match").over(Window.partitionBy("doc_id", "place"))
+    return (matches.withColumn("stands", F.col("match") == best)
+            .groupBy("doc_id", "license", "start", "size").agg(F.min("stands").alias("stands"), F.max("match.share").alias("share")).where("stands")
+            .groupBy("doc_id", "license").agg(F.max("share").alias("containment"), F.min("start").alias("first_word"),
+                                              F.count_distinct("start").alias("n_places")))
