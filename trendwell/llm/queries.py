@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwell.llm.contamination import contamination
+from trendwell.llm.infilling import fill_in_middle, restored
 from trendwell.llm.language import held_out, identify_language, learn_languages
 from trendwell.llm.licenses import find_licenses
 from trendwell.llm.near_duplicates import near_duplicates
 from trendwell.llm.nearest import nearest
 from trendwell.llm.packing import pack_documents
+from trendwell.llm.quality import judge_quality, learn_references
 from trendwell.llm.repeated_lines import remove_repeated_lines
 from trendwell.llm.repeated_passages import remove_repeated_passages
 from trendwell.llm.repeated_strings import remove_repeated_strings
@@ -89,3 +91,16 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest one of its near-duplicates."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of it and of the text restored from it."""
+    made = fill_in_middle(_table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document kept or not, compared with all documents of each language."""
+    docs = _table(spark, folder, "documents")
+    return judge_quality(docs, learn_references(docs))
