@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendwell.llm.tables import saved
+
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
-#: Classes of characters that are counted; all others, small letters above all, are one more class.
-CLASSES = {"capitals": "A-Z", "digits": "0-9", "beyond_ascii": r"^\x00-\x7F", "spaces": SPACE, "symbols": SYMBOLS,
-           "punctuation": r"!\x22'()+,\-./:;=?@\[\\\]^_`{}~"}
+#: Classes of characters that are counted.  Small letters are one more, and all others, beyond ASCII above all, are the last.
+CLASSES = {"spaces": SPACE, "symbols": SYMBOLS, "capitals": "A-Z", "digits": "0-9", "punctuation": r"!\x22'()+,\-./:;=?@\[\\\]^_`{}~"}
 REPEATED_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -35,7 +36,7 @@ CLASS_DISTANCE, CLASS_CHANCE = 0.15, 1.25
 
 @dataclass(frozen=True)
 class Reference:
-    """A language: the share of each class of characters and of each common word."""
+    """A language: the share of each class of characters, and of each word that is common in some language."""
 
     lang: str
     classes: tuple[float, ...]
@@ -47,42 +48,37 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{SPACE}]+"), "")
 
 
-def _count(text: Column, characters: str) -> Column:
-    """How many characters of a class a text has."""
-    others = f"[{characters[1:]}]+" if characters.startswith("^") else f"[^{characters}]+"
-    return F.length(F.regexp_replace(text, others, ""))
-
-
 def with_counts(docs: DataFrame) -> DataFrame:
     """``text`` without nulls, its ``words``, and how many characters of each class it has, in ``classes``."""
-    listed = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    counted = listed.withColumn("classes", F.array(*[_count(F.col("text"), x) for x in CLASSES.values()]))
-    rest = F.length("text") - F.aggregate("classes", F.lit(0), lambda a, x: a + x)
-    return counted.select("*", words_of(F.col("text")).alias("words"), rest.alias("rest")).withColumn(
-        "classes", F.concat("classes", F.array("rest"))).drop("rest")
+    # Without the small letters, what is left to count is short.
+    listed = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("others", F.regexp_replace("text", "[a-z]+", ""))
+    counts = [F.length("others") - F.length(F.regexp_replace("others", f"[{x}]+", "")) for x in CLASSES.values()]
+    counted = listed.withColumn("counts", F.array(*counts))
+    last = F.length("others") - F.aggregate("counts", F.lit(0), lambda a, x: a + x)
+    classes = F.concat("counts", F.array(F.length("text") - F.length("others"), last))
+    return counted.select("*", words_of(F.col("text")).alias("words"), classes.alias("classes")).drop("others", "counts")
 
 
 def learn_references(docs: DataFrame, common_words: int = COMMON_WORDS, languages: int = LANGUAGES) -> list[Reference]:
     """Count characters and words of all texts of each ``lang``; rows without a language are left out.
 
-    Common words are those of letters alone that occur most often.  The driver gets ``common_words`` rows for
-    each language.
+    Common words are those of letters alone that occur most often in a language.  The driver gets their counts,
+    ``common_words * languages`` for each language at most.
     """
     known = with_counts(docs.where("lang is not null").select("lang", "text"))
-    sums = [F.sum(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(len(CLASSES) + 1)]
+    size = len(CLASSES) + 2
+    sums = [F.sum(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(size)]
     totals = (known.groupBy("lang").agg(F.count("*").alias("texts"), F.sum(F.size("words")).alias("n"), *sums)
               .where("n > 0").orderBy(F.desc("texts"), "lang").limit(languages).collect())
-    counts = (known.select("lang", F.explode("words").alias("word")).where(F.col("word").rlike(r"^\p{L}+$"))
-              .groupBy("lang", "word").agg(F.count("*").alias("n")))
+    # Written once, for the common words of one language are looked up in all others.
+    counts = saved(known.select("lang", F.explode("words").alias("word")).where(F.col("word").rlike(r"^\p{L}+$"))
+                   .groupBy("lang", "word").agg(F.count("*").alias("n"))
+                   .where(F.col("lang").isin([r["lang"] for r in totals])), "word-counts")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    most = (counts.withColumn("place", place).where(F.col("place") <= common_words)
-            .where(F.col("lang").isin([r["lang"] for r in totals])).collect())
-    found = []
-    for r in totals:
-        classes = [r[f"c{i}"] for i in range(len(CLASSES) + 1)]
-        found.append(Reference(r["lang"], tuple(c / sum(classes) for c in classes),
-                               {w["word"]: w["n"] / r["n"] for w in most if w["lang"] == r["lang"]}))
-    return found
+    common = counts.withColumn("place", place).where(F.col("place") <= common_words).select("word").distinct()
+    listed = counts.join(F.broadcast(common), "word").collect()
+    return [Reference(r["lang"], tuple(r[f"c{i}"] / sum(r[f"c{j}"] for j in range(size)) for i in range(size)),
+                      {w["word"]: w["n"] / r["n"] for w in listed if w["lang"] == r["lang"]}) for r in totals]
 
 
 def _doubled(windows: Column, width: int) -> Column:
@@ -94,10 +90,10 @@ def _doubled(windows: Column, width: int) -> Column:
 def repeated_words(hashes: Column, size: int = REPEATED_WINDOW) -> Column:
     """How many words lie in windows of ``size`` words that a text has twice or more, from a hash of each word.
 
-    ``size`` is a power of two: windows double until they have it.
+    ``size`` is a power of two, 4 at least: windows double until they have it.
     """
     width = 1
-    while width < size:
+    while 2 * width < size:
         hashes = _doubled(hashes, width)
         width *= 2
     total = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a + x)
@@ -110,7 +106,9 @@ def repeated_words(hashes: Column, size: int = REPEATED_WINDOW) -> Column:
         starts = F.sort_array(F.filter(again, lambda x: x.isNotNull()))
         return _with(starts, lambda s: total(F.transform(s, lambda x, i: F.least(F.coalesce(F.get(s, i + 1) - x, F.lit(size)), F.lit(size)).cast("long"))))
 
-    return _with(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(F.lit(0).cast("long")))
+    # A repeated window has more than half its size of repeated windows half as long, so most texts need no longer ones.
+    return _with(hashes, lambda h: F.when(F.size(h) - F.size(F.array_distinct(h)) > size // 2, _with(_doubled(h, size // 2), covered))
+                 .otherwise(F.lit(0).cast("long")))
 
 
 def _with(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -118,45 +116,52 @@ def _with(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
-def _part(p: Column, q: Column) -> Column:
-    """What one entry with shares ``p`` and ``q`` adds to the divergence."""
-    term = lambda x: F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0)
-    return (term(p) + term(q)) / 2
+def _log(x: Column) -> Column:
+    return x * F.log2(x)
+
+
+def _constant(q: float) -> float:
+    return q * math.log2(q) if q > 0 else 0.0
+
+
+def _distance(terms: Column) -> Column:
+    """Jensen-Shannon distance of shares p from shares q, from the sum of p log p + q log q - (p + q) log (p + q) over all p > 0."""
+    return F.sqrt(F.greatest(1 + terms / 2, F.lit(0.0)))
+
+
+def _term(p: Column, q: float) -> Column:
+    return F.when(p > 0, _log(p) + _constant(q) - _log(p + q)).otherwise(0.0)
 
 
 def class_distance(reference: Reference) -> Column:
-    """Jensen-Shannon distance of a text's characters, in ``classes``, from those of a language."""
+    """How far a text's ``classes`` of characters are from those of a language."""
     total = F.greatest(F.length("text"), F.lit(1))
-    parts = [_part(F.get("classes", F.lit(i)) / total, F.lit(q)) for i, q in enumerate(reference.classes)]
-    return F.sqrt(F.greatest(sum(parts[1:], parts[0]), F.lit(0.0)))
+    terms = [_term(F.get("classes", F.lit(i)) / total, q) for i, q in enumerate(reference.classes)]
+    return _distance(sum(terms[1:], terms[0]))
 
 
 def word_distance(reference: Reference, place: int) -> Column:
-    """The same for words, from ``common``: the ``share`` of each word that some reference lists and its ``expected`` shares.
-
-    All other words are one more entry.  A listed word that the text lacks adds half its expected share.
-    """
-    zero = F.struct(*[F.lit(0.0).alias(x) for x in ("sum", "share", "expected")])
-    met = F.aggregate("common", zero, lambda a, x: F.when(x["expected"][place] > 0, F.struct(
-        (a["sum"] + _part(x["share"], x["expected"][place])).alias("sum"), (a["share"] + x["share"]).alias("share"),
-        (a["expected"] + x["expected"][place]).alias("expected"))).otherwise(a))
-    known = math.fsum(reference.words.values())
-    return _with(met, lambda m: F.sqrt(F.greatest(
-        m["sum"] + (known - m["expected"]) / 2 + _part(1 - m["share"], F.lit(1 - known)), F.lit(0.0))))
+    """How far a text's ``common`` words are from those of a language; all other words are one more entry, ``other``."""
+    met = F.aggregate("common", F.lit(0.0), lambda a, x: a + x["own"] + x["logs"][place] - _log(x["share"] + x["expected"][place]))
+    return _distance(met + _term(F.col("other"), max(0.0, 1 - math.fsum(reference.words.values()))))
 
 
 def _common(references: list[Reference]) -> Column:
-    """From ``hashes``, the hashes of a text's words: see ``word_distance``."""
+    """An entry for each common word that a text has: its ``share`` p, ``own`` term p log p, and the shares ``expected`` in
+    each language with their ``logs``.  Words are known by their hashes, in ``hashes``."""
     words = sorted({w for r in references for w in r.words})
     if not words:
-        return F.expr("cast(array() as array<struct<share:double,expected:array<double>>>)")
-    expected = F.create_map(*[x for w in words for x in (F.xxhash64(F.lit(w)), F.array(*[F.lit(r.words.get(w, 0.0)) for r in references]))])
+        return F.expr("cast(array() as array<struct<share:double,own:double,expected:array<double>,logs:array<double>>>)")
+    of = lambda f, w: F.array(*[F.lit(f(r.words.get(w, 0.0))) for r in references])
+    known = F.create_map(*[x for w in words for x in (F.xxhash64(F.lit(w)), F.struct(of(float, w).alias("expected"), of(_constant, w).alias("logs")))])
     listed = F.sort_array(F.filter("hashes", lambda h: h.isin([F.xxhash64(F.lit(w)) for w in words])))
     # In order, a word's last place less that of the word before is its count.
     last = lambda s: F.filter(F.transform(s, lambda h, i: F.when(F.coalesce(F.get(s, i + 1) != h, F.lit(True)), F.struct((i + 1).alias("end"), h.alias("h")))),
                               lambda x: x.isNotNull())
-    return _with(_with(listed, last), lambda ends: F.transform(ends, lambda x, i: F.struct(
-        ((x["end"] - F.coalesce(F.get(ends, i - 1)["end"], F.lit(0))) / F.size("hashes")).alias("share"), expected[x["h"]].alias("expected"))))
+    shares = _with(_with(listed, last), lambda ends: F.transform(ends, lambda x, i: F.struct(
+        ((x["end"] - F.coalesce(F.get(ends, i - 1)["end"], F.lit(0))) / F.size("hashes")).alias("share"), known[x["h"]].alias("known"))))
+    return F.transform(shares, lambda x: F.struct(x["share"].alias("share"), _log(x["share"]).alias("own"),
+                                                  x["known"]["expected"].alias("expected"), x["known"]["logs"].alias("logs")))
 
 
 def judge_quality(docs: DataFrame, references: list[Reference]) -> DataFrame:
@@ -179,10 +184,10 @@ def judge_quality(docs: DataFrame, references: list[Reference]) -> DataFrame:
         _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))
     ruled = sized.select("*", repeated_words(F.col("hashes")).alias("n_repeat_words")).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    # What has failed already needs no distances.
-    far = ruled.withColumn("common", F.when(~F.col("base_failed"), _common(references)))
+    listed = ruled.withColumn("common", _common(references))
+    far = listed.withColumn("other", F.greatest(1 - F.aggregate("common", F.lit(0.0), lambda a, x: a + x["share"]), F.lit(0.0)))
     distances = [F.struct(word_distance(r, i).alias("word"), class_distance(r).alias("class")) for i, r in enumerate(references)]
-    nearest = F.when(~F.col("base_failed"), F.array_min(F.array(*distances))) if references else F.expr("named_struct('word', 0D, 'class', 0D)")
+    nearest = F.array_min(F.array(*distances)) if references else F.expr("named_struct('word', 0D, 'class', 0D)")
     chance = 1 / F.sqrt(F.greatest("n_words", F.lit(1)))
     near = ((F.col("nearest.class") <= CLASS_DISTANCE + CLASS_CHANCE * chance)
             & ((F.col("n_words") < MIN_WORDS_FOR_HISTOGRAM) | (F.col("nearest.word") <= WORD_DISTANCE + WORD_CHANCE * chance)))
