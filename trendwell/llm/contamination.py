@@ -37,7 +37,7 @@ def passages(items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
 def by_rarest_word(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """For each word that is some passage's rarest in the corpus: those passages and its offset in them."""
     terms = wanted.select("passage", "items", F.posexplode("passage").alias("offset", "term"))
-    vocabulary = small(terms.select("term").distinct())
+    vocabulary = small(saved(terms.select("term").distinct(), "vocabulary"))
     counts = (docs.select(F.explode(words(F.col("text"))).alias("term")).join(vocabulary, "term")
               .groupBy("term").agg(F.count("*").alias("n")))
     rarest = (terms.join(counts, "term", "left").groupBy("passage", "items")

@@ -9,7 +9,6 @@ probability near 2**-64.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +16,8 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 POSITION_MASK = np.uint64((1 << 32) - 1)
-#: Bytes of text hashed at once, unless a single text is longer.
-CHUNK_BYTES = 1 << 20
+#: Bytes of text hashed at once, unless a single text is longer.  What is worked out meanwhile takes about fifty times as much.
+CHUNK_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -31,15 +30,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+_known_powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, size: int) -> np.ndarray:
-    return _powers(base, max(1024, 1 << (size - 1).bit_length() if size else 1))[:size]
+    """The first ``size`` powers of ``base``; for each base, the longest array so far is kept."""
+    known = _known_powers.get(base)
+    if known is None or len(known) < size:
+        known = np.full(max(1024, 1 << (size - 1).bit_length() if size else 1), base, np.uint64)
+        known[0] = 1
+        known = _known_powers[base] = np.multiply.accumulate(known)
+    return known[:size]
 
 
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendwell.llm.hashing import text_chunks
+from trendwell.llm.tables import map_texts
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 MARKS = [x.encode() for x in (PREFIX, SUFFIX, MIDDLE)]
@@ -116,8 +117,9 @@ def fill_in_middle(docs: DataFrame, seed: int = 7, percent: int = 100, suffix_fi
                      pa.array(outputs, pa.binary()).cast(pa.string())],
                     names=["doc_id", "n", "form", "prefix_chars", "middle_chars", "output"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        transform, "doc_id long, n long, form string, prefix_chars long, middle_chars long, output string")
+    return map_texts(
+        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), transform,
+        "doc_id long, n long, form string, prefix_chars long, middle_chars long, output string")
 
 
 def restored(output: Column, form: Column) -> Column:

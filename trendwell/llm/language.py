@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendwell.llm.hashing import mix
+from trendwell.llm.tables import map_texts
 
 SIZES = (1, 2, 3)
 SLOTS = 1 << 16
 #: About as many labelled texts of each language are learned from.
 TEXTS_PER_LANGUAGE = 5_000
 UNDETERMINED = "und"
-CHUNK_CHARACTERS = 1 << 19
+CHUNK_CHARACTERS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -105,13 +106,38 @@ def learn_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAG
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(used)), pa.array(used, pa.int64()), pa.array(total[used])],
                                              names=["lang", "slot", "n"])
 
-    sums = rows.mapInArrow(count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
+    sums = map_texts(rows, count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
     table = np.full((SLOTS, len(languages)), smoothing)
     np.add.at(table, (sums["slot"].to_numpy(np.int64), np.searchsorted(languages, sums["lang"].to_numpy(str)) if len(sums) else []), sums["n"].to_numpy(float))
     prior = np.array([counts[x] for x in languages], float)
     return LanguageModel(languages, np.log(table / table.sum(0)).astype(np.float32), np.log(prior / prior.sum()))
 
 
+def _judged(texts: list[str | None], model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text the number of its language, -1 if it has none; how sure that is; and how far the language explains it.
+
+    The last is the mean log-probability of its n-grams above that of n-grams drawn at random.
+    """
+    best, sure, gain = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]
+    for _, part in _chunks(texts):
+        slots, owners, letters = slots_of(part)
+        total, grams = np.tile(model.prior, (len(part), 1)), np.zeros(len(part))
+        if not model.languages:
+            best.append(np.full(len(part), -1))
+            sure.append(grams)
+            gain.append(grams)
+            continue
+        for slot, owner in zip(slots, owners, strict=True):
+            grams += np.bincount(owner, minlength=len(part))
+            for k in range(len(model.languages)):
+                total[:, k] += np.bincount(owner, model.scores[slot, k], len(part))
+        first = total.argmax(1)
+        best.append(np.where(letters > 0, first, -1))
+        sure.append(np.where(letters > 0, 1 / np.exp(total - total.max(1, keepdims=True)).sum(1), 0.0))
+        gain.append((total.max(1) - model.prior[first]) / np.maximum(grams, 1) + np.log(SLOTS))
+    return np.concatenate(best), np.concatenate(sure), np.concatenate(gain)
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Judge every whole text: ``doc_id, lang_pred, score``, one row per input row.
 
@@ -122,27 +148,29 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        names = np.array([*shared.value.languages, UNDETERMINED], object)
         for batch in batches:
-            names, scores = [], []
-            for _, texts in _chunks(batch["text"].to_pylist()):
-                slots, owners, letters = slots_of(texts)
-                total = np.tile(known.prior, (len(texts), 1))
-                for slot, owner in zip(slots, owners, strict=True):
-                    for k in range(len(known.languages)):
-                        total[:, k] += np.bincount(owner, known.scores[slot, k], len(texts))
-                if not known.languages:
-                    names += [UNDETERMINED] * len(texts)
-                    scores += [0.0] * len(texts)
-                    continue
-                best = total.argmax(1)
-                sure = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
-                names += [known.languages[b] if n else UNDETERMINED for b, n in zip(best, letters, strict=True)]
-                scores += np.where(letters > 0, sure, 0.0).tolist()
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+            best, sure, _ = _judged(batch["text"].to_pylist(), shared.value)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names[best], pa.string()), pa.array(sure, pa.float64())],
                                              names=["doc_id", "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(judge, "doc_id long, lang_pred string, score double")
+    return map_texts(docs.select("doc_id", "text"), judge, "doc_id long, lang_pred string, score double")
+
+
+def in_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text is in one of the model's languages.
+
+    A text without letters goes, and so does one whose n-grams are less likely in every language than if drawn
+    at random, as those of an unknown script are.  If the model knows no language, nothing is left.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best, _, gain = _judged(batch["text"].to_pylist(), shared.value)
+            yield batch.filter(pa.array((best >= 0) & (gain > 0)))
+
+    return map_texts(docs, choose, docs.schema)
 
 
 def held_out(doc_id: Column | str) -> Column:
