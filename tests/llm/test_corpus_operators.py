@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,25 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert {r["doc_id"] for r in packed} == {d for d, _ in rows}
 
 
+def test_pieces_have_the_ids_of_the_tokenizer(spark):
+    """White space in all forms, signs, other scripts, an added token, and texts cut in pieces of which the first is shorter."""
+    from tokenizers import Tokenizer
+    pick = random.Random(8)
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    rows = [(i, "".join(pick.choice([" ", "  ", "\n", "\t", "word", "don't", "é", "😀", "123", "!?", ".", "\u3000"]) for _ in range(i * 2))) for i in range(80)]
+    rows += [(100, None), (101, ""), (102, "a <|endoftext|> b"), (103, "x" * 3000), (104, " " * 3000)]
+    found = pack_documents(spark.createDataFrame(rows, DOCS), tokenizer_path(), max_tokens=32, with_ids=True).collect()
+    pieces = {(r["doc_id"], r["piece"]): r for r in found}
+    for doc, text in rows:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        cuts = [0, *range(len(ids) % 32 or 32, len(ids) + 1, 32)]
+        assert sum(d == doc for d, _ in pieces) == len(cuts) - 1
+        for n, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            r = pieces[doc, n]
+            checksum = zlib.crc32(b"".join(x.to_bytes(4, "little") for x in ids[start:end]))
+            assert (r["start"], r["length"], r["ids"], r["ids_crc32"]) == (start, end - start, ids[start:end], checksum)
+
+
 def test_every_capacity_binds():
     import numpy as np
     sizes = np.array([[3.0, 1, 9], [3, 1, 9], [2, 1, 4], [1, 1, 1]])
@@ -140,6 +160,16 @@ def test_later_runs_of_lines_go(spark):
     assert {r[0]: r[1] for r in found} == {1: "a\nb\nc\nd", 2: "x\ny", 3: "a\nb\nz", 4: None, 5: ""}
 
 
+def test_rows_that_share_an_id_lose_their_own_lines(spark):
+    """Another text under the same id keeps what does not repeat, and columns may have any name."""
+    rows = [(1, "a\nb\nc", "x", 5), (2, "p\nq\na\nb\nc", "y", 5), (2, "p\nq\nr\ns\nt", "z", 5), (3, "d\ne\nf", "u", 5), (3, "d\ne\nf", "v", 5),
+            (None, "k\nl\nm", "w", 5)]
+    found = remove_repeated_lines(spark.createDataFrame(rows, DOCS + ", cut_text string, n_lines_removed long"))
+    assert found.columns == ["doc_id", "text", "cut_text", "n_lines_removed"]
+    assert {(r["cut_text"], r["text"], r["n_lines_removed"]) for r in found.collect()} == {
+        ("x", "a\nb\nc", 0), ("y", "p\nq", 3), ("z", "p\nq\nr\ns\nt", 0), ("u", "d\ne\nf", 0), ("v", "d\ne\nf", 0), ("w", "k\nl\nm", 0)}
+
+
 def test_later_paragraphs_of_one_or_two_lines_go(spark):
     line = lambda name, size: " ".join(f"{name}{i}" for i in range(size))
     one, half, rest, short = line("a", 50), line("b", 20), line("c", 30), line("d", 49)

@@ -8,10 +8,8 @@ the open sequence that it fits best under every capacity at once.
 from __future__ import annotations
 
 import json
-import os
-import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,45 +17,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendwell.llm.tables import map_texts
+
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Pieces that are packed together; more fill sequences better and take longer.
 GROUP_PIECES = 16_384
-#: Stretches of text whose ids a Python worker remembers.
-REMEMBERED = 400_000
 
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: How byte-level tokenizers part text before they merge bytes: contractions, words, numbers, signs and white space.
+PARTS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
+
+def _byte_ranks(spec: dict) -> dict[bytes, int] | None:
+    """The ids of all strings of bytes, if a tokenizer merges them in the order of their ids and does nothing else; else None."""
+    model, steps = spec["model"], spec.get("pre_tokenizer") or {}
+    plain = (model.get("type") == "BPE" and steps.get("type") == "ByteLevel" and steps.get("use_regex", True) and not steps.get("add_prefix_space")
+             and not any(spec.get(x) for x in ("normalizer", "truncation", "padding"))
+             and not any(model.get(x) for x in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+    merges = ["".join(x.split(" ") if isinstance(x, str) else x) for x in model.get("merges", [])]
+    if not plain or any(model["vocab"].get(x) != 256 + i for i, x in enumerate(merges)):
+        return None
+    # Bytes that are no visible characters are written as those from 256 on.
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(seen)))}
+    ranks = {bytes(byte_of[c] for c in x): i for x, i in model["vocab"].items() if i < 256 + len(merges)}
+    return ranks if len(ranks) == 256 + len(merges) else None
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str):
+def _encoder(path: str) -> Callable[[str], list[int]]:
+    """The ids of a text, by the file of a tokenizer.
+
+    Byte-level tokenizers run in a smaller encoder with equal ids, five times as fast.  Texts that hold one of the
+    tokenizer's added tokens, and other kinds of tokenizers, take the general one.
+    """
+    import tiktoken
     from tokenizers import Tokenizer
 
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    made = Tokenizer.from_file(path)
+    general = Tokenizer.from_file(path)
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    steps = spec.get("pre_tokenizer") or {}
-    # Byte-level tokenizers never join text across the start of white space.
-    apart = steps.get("type") == "ByteLevel" and not steps.get("add_prefix_space") and not spec.get("normalizer")
-    return made, apart, {}
-
-
-def token_bytes(texts: list[str], path: str) -> list[bytes]:
-    """The ids of each text as little-endian unsigned 32-bit numbers."""
-    tokenizer, apart, known = _tokenizer(path)
-    encode = lambda parts: [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-    if not apart:
-        return encode(texts)
-    parts = [STRETCH.findall(text) for text in texts]
-    new = set().union(*parts).difference(known)
-    if len(known) + len(new) > REMEMBERED:
-        known.clear()
-        new = set().union(*parts)
-    new = list(new)
-    known.update(zip(new, encode(new), strict=True))
-    return [b"".join(map(known.__getitem__, part)) for part in parts]
+    slow = lambda text: general.encode(text, add_special_tokens=False).ids
+    ranks = _byte_ranks(spec)
+    if ranks is None:
+        return slow
+    fast = tiktoken.Encoding("byte-level", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    added = [x["content"] for x in spec.get("added_tokens") or []]
+    return lambda text: slow(text) if any(x in text for x in added) else fast(text)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID,
@@ -73,13 +79,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOK
     fields = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _encoder(tokenizer)
         for whole in batches:
             for at in range(0, len(whole), 256):
                 batch = whole.slice(at, 256)
                 rows = []
-                texts = [x or "" for x in batch["text"].to_pylist()]
-                for doc, raw in zip(batch["doc_id"].to_pylist(), token_bytes(texts, tokenizer), strict=True):
-                    raw += end
+                for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                    raw = np.array(encode(text or ""), "<u4").tobytes() + end
                     size = len(raw) // 4
                     stop = size % max_tokens or max_tokens
                     start = piece = 0
@@ -93,7 +99,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOK
                     arrays.append(pa.array([np.frombuffer(x, "<u4").astype(np.int32) for x in columns[5]], pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays(arrays, names=[f.split()[0] for f in fields.split(", ")])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, fields)
+    return map_texts(docs.select("doc_id", "text"), cut, fields)
 
 
 def best_fit(sizes: np.ndarray, capacities: np.ndarray, weights: np.ndarray, rule: str = "norm") -> tuple[np.ndarray, int]:
