@@ -10,6 +10,7 @@ few darts for each shingle.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trendwell.llm import hashing
 from trendwell.llm.graphs import components
-from trendwell.llm.tables import saved
+from trendwell.llm.tables import map_texts, saved
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -98,7 +99,7 @@ def _signed(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, count).filter(pa.array(some)), pa.array(whole[some].view(np.int64)), lists],
                                                  names=["doc_id", "wording", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, wording long, bands array<long>")
+    return map_texts(docs.select("doc_id", "text"), sign, "doc_id long, wording long, bands array<long>")
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch["node"].slice(first, len(offsets) - 1), pa.array([x.tobytes() for x in np.split(keys, cuts)], pa.binary())],
                                                  names=["node", "shingles"])
 
-    return docs.select("node", "text").mapInArrow(collect, "node long, shingles binary")
+    return map_texts(docs.select("node", "text"), collect, "node long, shingles binary")
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -126,7 +127,7 @@ def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
     with_sets = (pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
                  .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a"))
-    return with_sets.select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
+    return map_texts(with_sets.select("a", "b", "one", "other"), check, "a long, b long")
 
 
 def _shared_rare_shingles(nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -146,7 +147,7 @@ def _shared_rare_shingles(nodes: DataFrame, sets: DataFrame, similarity: float)
                                                   pa.array(np.repeat(sizes, sizes))], names=["shingle", "node", "size"])
 
     share = similarity / (1 + similarity)
-    listed = saved(sets.join(nodes, "node", "left_semi").mapInArrow(spread, "shingle long, node long, size long"), "spread")
+    listed = saved(map_texts(sets.join(nodes, "node", "left_semi"), spread, "shingle long, node long, size long"), "spread")
     counts = listed.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
     by_text = Window.partitionBy("node")
     # Shingles that no other text has come first, so their number is where the shared ones start.
@@ -181,9 +182,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     Words are compared without regard to ASCII case and punctuation.  Equal wordings are taken together
     first.  In each group that shares a band, all members are compared with the one that has most others in its
-    groups, then those not alike with the next such one.  Members of groups that this leaves in several classes
-    are compared across classes wherever their rarest shared shingle allows the similarity: no pair
-    of different classes is left out, and groups of copies never meet in all pairs.
+    groups, then those not alike with the next such one.  Members of groups that this leaves with uncompared
+    pairs of different classes are compared across classes wherever their rarest shared shingle allows the similarity: no
+    pair that shares a band is left out, and groups of copies never meet in all pairs.
 
     There is one row per input row.  A text without words, null included, is a class of its own.  Rows with
     the same ``doc_id`` are in one class if their texts are.  Other columns are ignored.
@@ -200,10 +201,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node", "left_semi")
     sets = saved(_shingle_sets(texts), "shingles")
 
-    links, waiting = None, groups
-    for _ in range(CENTRES):
+    links, waiting, firsts = None, groups, []
+    for number in range(CENTRES):
         centres = waiting.groupBy("band").agg(F.max_by(F.struct(F.col("node").alias("a"), F.col("label").alias("centre")),
                                                        F.struct("company", -F.col("node"))).alias("first")).select("band", "first.*")
+        firsts.append(centres.select("band", F.col("a").alias("node"), F.lit(number).alias("number")))
         apart = waiting.join(centres, "band").where("label <> centre")
         pairs = apart.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
         new = _alike(pairs, sets, similarity)
@@ -214,8 +216,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         centre_now = centres.join(now.withColumnRenamed("node", "a"), ["band", "a"]).select("band", F.col("label").alias("centre"))
         waiting = saved(now.join(apart.select("band", "node", "company"), ["band", "node"]).join(centre_now, "band")
                         .where("label <> centre").drop("centre"), "waiting")
-    mixed = groups.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    left = saved(groups.join(mixed, "band", "left_semi").select("node", "label").distinct(), "left")
+    left = saved(groups.join(_unfinished(groups, firsts), "band", "left_semi").select("node", "label").distinct(), "left")
     links = saved(links.union(_alike(_shared_rare_shingles(left, sets, similarity), sets, similarity)), "alike")
     labels = components(links)
     classes = (signed.select("doc_id", "wording").join(wordings.select("wording", "node"), "wording")
@@ -224,6 +225,23 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     return docs.select("doc_id").join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
+def _unfinished(groups: DataFrame, firsts: list[DataFrame]) -> DataFrame:
+    """The ``band`` of every group in which two members of different classes have not been compared.
+
+    The first centre was compared with all members outside its class, the next with those outside both classes, and so
+    on.  If these are all pairs across classes, as in any group of two or three classes of one, nothing is left to ask.
+    """
+    classes = groups.groupBy("band", "label").agg(F.count("*").alias("n"))
+    centres = reduce(DataFrame.union, firsts).join(groups.select("band", "node", "label"), ["band", "node"])
+    order = centres.groupBy("band").agg(F.sort_array(F.collect_list(F.struct("number", "label")))["label"].alias("labels"))
+    compared = [F.when(~F.array_contains(F.slice("labels", 1, i), F.col("label")), F.col("n")).otherwise(0) for i in range(1, len(firsts) + 1)]
+    # A group that was finished early has fewer centres than there are steps.
+    compared = [F.when(F.size("labels") >= i, x).otherwise(0) for i, x in enumerate(compared, 1)]
+    return (classes.join(order, "band").groupBy("band")
+            .agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("within"), F.sum(sum(compared[1:], compared[0])).alias("compared"))
+            .where((F.col("all") * F.col("all") - F.col("within")) / 2 > F.col("compared")).select("band"))
+
+
 def _relabelled(groups: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.withColumnRenamed("label", "new")
     return saved(groups.join(known, "node", "left").withColumn("label", F.coalesce("new", "label")).drop("new"), "groups")
