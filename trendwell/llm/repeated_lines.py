@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendwell.llm import hashing
-from trendwell.llm.tables import saved
+from trendwell.llm.tables import map_texts, saved, small
 
 RUN_LINES = 3
 RUN_WORDS = 50
@@ -28,12 +28,11 @@ LINE_BYTES = np.array([b != 10 for b in range(256)])
 def fingerprints(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
     """A row for each fingerprint with the runs that chose it: of ``run_lines`` lines, or fewer with ``run_words`` words.
 
-    Returns ``fingerprint, doc_id, runs``; a run has the hash of its lines and the numbers of its
-    first and last line.  Empty lines are passed over.  White space parts words.
+    Returns ``fingerprint, doc_id, text_id, runs``; ``text_id`` is a hash of the text, and a run has the hash of its lines and
+    the numbers of its first and last line.  Empty lines are passed over.  White space parts words.
     """
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for first, data, offsets in hashing.text_chunks(batch["text"]):
                 starts, ends, text = hashing.words_of(data, offsets, LINE_BYTES)
                 breaks = np.concatenate(([0], np.cumsum(data == 10)))
@@ -59,27 +58,30 @@ def fingerprints(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = R
                      pa.array(number[last_line[order]].astype(np.int32))],
                     names=["key", "first", "last"])
                 lists = pa.ListArray.from_arrays(pa.array(np.append(new, len(chosen)), pa.int32()), run)
-                yield pa.RecordBatch.from_arrays([pa.array(lines[at].view(np.int64)), pa.array(doc_ids[text[at] + first]), lists],
-                                                 names=["fingerprint", "doc_id", "runs"])
+                yield pa.RecordBatch.from_arrays([pa.array(lines[at].view(np.int64)), *[batch[c].take(pa.array(text[at] + first)) for c in ("doc_id", "text_id")], lists],
+                                                 names=["fingerprint", "doc_id", "text_id", "runs"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        choose, "fingerprint long, doc_id long, runs array<struct<key:long,first:int,last:int>>")
+    return map_texts(
+        docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")), choose,
+        "fingerprint long, doc_id long, text_id long, runs array<struct<key:long,first:int,last:int>>")
 
 
 def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
     """Cut runs of at least ``run_lines`` lines or ``run_words`` words that occurred before, by ``doc_id`` and then by place.
 
     The first occurrence stays.  Short single lines that many documents share stay too, for they are
-    no run.  Returns all columns of ``docs`` with the shorter ``text``, and ``n_lines_removed``.  A text of
-    which nothing is left is empty, and a null text stays null.  Rows with the same ``doc_id`` count as
-    one document and take nothing from each other.
+    no run.  Returns all columns of ``docs`` with the shorter ``text``, and ``n_lines_removed``, which takes the place of a
+    column of that name.  A text of which nothing is left is empty, and a null text stays null.  Rows without ``doc_id`` come
+    first.  Rows with the same ``doc_id`` and text lose the same lines and none to each other; with different texts they are
+    documents of their own, in any order.
     """
     marks = saved(fingerprints(docs, run_lines, run_words), "line-fingerprints")
     again = marks.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
-    runs = marks.join(again, "fingerprint").select("doc_id", F.explode("runs").alias("run")).select("doc_id", "run.*")
-    earliest = runs.groupBy("key").agg(F.min(F.struct("doc_id", "first")).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    later = (runs.join(earliest.select("key", "kept"), "key").where(F.struct("doc_id", "first") > F.col("kept"))
-             .groupBy(F.col("doc_id").alias("cut_id")).agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("cuts")))
+    runs = marks.join(again, "fingerprint").select("doc_id", "text_id", F.explode("runs").alias("run")).select(F.struct("doc_id", "text_id").alias("doc"), "run.*")
+    earliest = runs.groupBy("key").agg(F.min(F.struct("doc", "first")).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    later = (runs.join(earliest.select("key", "kept"), "key").where(F.struct("doc", "first") > F.col("kept"))
+             .groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("cuts")))
+    later = small(saved(later, "repeated-lines"))
 
     @F.pandas_udf("text string, n_lines_removed int")
     def cut(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
@@ -93,7 +95,8 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, run_words
             out.append(("\n".join(x for x, y in zip(lines, gone.tolist(), strict=True) if not y), int(gone.sum())))
         return pd.DataFrame(out, columns=["text", "n_lines_removed"])
 
-    joined = docs.join(later, docs["doc_id"] == later["cut_id"], "left")
-    done = joined.withColumn("cut_text", cut(docs["text"], later["cuts"]))
-    return done.select(*[F.col("cut_text.text").alias("text") if c == "text" else docs[c] for c in docs.columns],
-                       F.col("cut_text.n_lines_removed").alias("n_lines_removed"))
+    # One column for the whole row, so that no name of its columns can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text_id")).alias("doc"))
+    done = rows.join(later, "doc", "left").select("row", cut("row.text", "cuts").alias("cut"))
+    kept = [F.col("cut.text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_lines_removed"]
+    return done.select(*kept, "cut.n_lines_removed")
