@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of
-tables.  All stages but the last return the columns of ``documents``.
+tables.  All stages but the last return the columns of ``documents``.  Each row is judged by its own
+text in the first two; the next two decide by ``doc_id``, so rows that share an id stay or go together.
 """
 
 from __future__ import annotations
@@ -10,18 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwell.llm.contamination import contamination
-from trendwell.llm.language import UNDETERMINED, identify_language, learn_languages
+from trendwell.llm.language import in_known_languages, learn_languages
 from trendwell.llm.near_duplicates import near_duplicates
 from trendwell.llm.packing import pack_documents
 from trendwell.llm.queries import tokenizer_path
 from trendwell.llm.repeated_lines import remove_repeated_lines
-from trendwell.llm.tables import saved
+from trendwell.llm.tables import saved, without
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without text or letters."""
-    judged = identify_language(docs, learn_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return docs.join(judged.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Drop documents without text or letters, and those unlike every language that the labelled ones are in."""
+    return in_known_languages(docs, learn_languages(docs))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,14 +33,13 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of near-duplicates, keep the document with the smallest id."""
-    kept = near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return without(docs, near_duplicates(docs).where("doc_id <> class_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.where("n_hit = 0").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return without(docs, found.where("n_hit > 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
