@@ -190,7 +190,7 @@ def trending_emoji(spark: SparkSession, tables: str) -> DataFrame:
 
 def trending_domains_compat(spark: SparkSession, tables: str) -> DataFrame:
     """Top five hosts per second under the legacy rules (posts without a host rank as '')."""
-    return tr.trending_compat(_statuses(spark, tables), _dictionary(spark, tables, True), "domain")
+    return tr.trending_compat(_statuses(spark, tables), None, "domain")
 
 
 def trending_emoji_compat(spark: SparkSession, tables: str) -> DataFrame:
@@ -349,7 +349,7 @@ def _collect(spark: SparkSession, tables: str, statuses: DataFrame | None = None
     store = TrendStore(spark, new_run_dir(spark, "store"), k=k, kinds=kinds).create(base)
     dictionary = store.dictionary(_catalog(spark, tables))
     statuses = _statuses(spark, tables) if statuses is None else statuses
-    collect_batch(store, statuses, dictionary, batch_id=0)
+    collect_batch(store, statuses, dictionary)
     return store
 
 

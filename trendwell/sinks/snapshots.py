@@ -15,7 +15,10 @@ its lines in rank order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from trendwell.sinks.tables import read_batches, write_batch
@@ -31,13 +34,14 @@ LINES = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("rank", T.IntegerType()),
     T.StructField("line", T.StringType()),
+    T.StructField("target", T.StringType()),
 ])
 
 
-def snapshot_lines(ranked: DataFrame) -> DataFrame:
-    """``kind, window_start, rank, line`` for every ranked row."""
+def snapshot_lines(ranked: DataFrame, *more: Column) -> DataFrame:
+    """``kind, window_start, rank, line`` and ``more`` for every ranked row."""
     return ranked.select("kind", "window_start", F.col("rank").cast("int").alias("rank"),
-                         F.format_string("(%d,%s)", F.col("n"), F.col("key")).alias("line"))
+                         F.format_string("(%d,%s)", F.col("n"), F.col("key")).alias("line"), *more)
 
 
 def write_snapshots(ranked: DataFrame, path: str) -> None:
@@ -45,8 +49,8 @@ def write_snapshots(ranked: DataFrame, path: str) -> None:
     write_lines(snapshot_lines(ranked), path)
 
 
-def write_lines(lines: DataFrame, path: str, replace: bool = False) -> None:
-    """Write ``kind, window_start, rank, line`` rows as one text output per kind and window.
+def write_lines(lines: DataFrame, path: str, replace: bool = False, by_target: bool = False) -> None:
+    """Write ``kind, window_start, rank, line`` rows as one text output per kind and window, or per ``target``.
 
     Creating files costs more than their few lines, so tasks are dealt by the
     number of outputs; ``lines`` should be a stored table, as it is read twice.
@@ -54,37 +58,52 @@ def write_lines(lines: DataFrame, path: str, replace: bool = False) -> None:
     """
     outputs = lines.select("kind", "window_start").distinct().count()
     lines = lines.withColumn("window", F.unix_millis("window_start"))
-    writer = (lines.repartitionByRange(-(-outputs // OUTPUTS_PER_TASK) or 1, "kind", "window", "rank")
-              .sortWithinPartitions("kind", "window", "rank")
-              .select("line", "kind", "window").write.partitionBy("kind", "window"))
+    parts = ["target"] if by_target else ["kind", "window"]
+    writer = (lines.repartitionByRange(-(-outputs // OUTPUTS_PER_TASK) or 1, *parts, "rank")
+              .sortWithinPartitions(*parts, "rank").select("line", *parts).write.partitionBy(*parts))
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.text(path)
 
 
-def write_snapshot_set(ranked: DataFrame, path: str, batch_id: int) -> None:
+@dataclass(frozen=True)
+class SnapshotTarget:
+    """Where a running collector saves full rankings.
+
+    Without ``prefixes``, every kind is saved as ``<path>/text/kind=<kind>/window=<epoch ms>``.  With it, only the kinds
+    it names are, each window as an output of its own name: the kind's prefix, the window's end in epoch
+    milliseconds, and ``suffix``.  Outputs stand below ``<path>/text/target=<name>``, where Spark writes ``/`` as ``%2F``.
+    """
+
+    path: str
+    prefixes: Mapping[str, str] | None = None
+    suffix: str = ".stream"
+
+
+def write_snapshot_set(ranked: DataFrame, to: SnapshotTarget, batch_id: int) -> None:
     """Write the text outputs of the windows in ``ranked`` and record their lines.
 
-    ``<path>/text`` holds one output per kind and window (rewritten when a
-    later batch re-ranks the window); ``<path>/lines`` records the lines as
-    partition ``batch_id`` of a table, which keeps keys with line breaks
-    intact.  The current lines of a window are those of the latest batch
-    that ranked it.
+    The lines are also kept as partition ``batch_id`` of the table ``<path>/lines``, with their ``target``; keys with line
+    breaks stay whole there.  If a later batch ranks a window again, it replaces the text output, and the lines of the latest count.
     """
-    lines = snapshot_lines(ranked)
-    write_batch(lines, f"{path}/lines", batch_id)
-    spark = ranked.sparkSession
-    recorded = (read_batches(spark, f"{path}/lines", LINES).where(F.col("batch_id") == batch_id)
-                .drop("batch_id"))
-    write_lines(recorded, f"{path}/text", replace=True)
+    if to.prefixes is None:
+        lines = snapshot_lines(ranked).withColumn("target", F.lit(None).cast("string"))
+    else:
+        prefix = F.create_map(*[F.lit(x) for pair in to.prefixes.items() for x in pair])
+        name = F.concat(prefix[F.col("kind")], F.unix_millis("window_end").cast("string"), F.lit(to.suffix))
+        ranked = ranked.where(F.col("kind").isin(list(to.prefixes)))
+        lines = snapshot_lines(ranked, name.alias("target"))
+    write_batch(lines, f"{to.path}/lines", batch_id)
+    recorded = read_batches(ranked.sparkSession, f"{to.path}/lines", LINES).where(F.col("batch_id") == batch_id)
+    write_lines(recorded, f"{to.path}/text", replace=True, by_target=to.prefixes is not None)
 
 
 def read_snapshot_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The current lines of a snapshot set: ``kind, window_start, rank, line``."""
+    """The current lines of a snapshot set: ``kind, window_start, rank, line, target``."""
     rows = read_batches(spark, f"{path}/lines", LINES)
     latest = rows.groupBy("kind", "window_start").agg(F.max("batch_id").alias("batch_id"))
     return (rows.join(latest, ["kind", "window_start", "batch_id"], "left_semi")
-            .select("kind", "window_start", "rank", "line"))
+            .select("kind", "window_start", "rank", "line", "target"))
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from _checks.streaming.replay import replay_landed_lines, replay_statuses
+from trendwell.streaming.replay import replay_landed_lines, replay_statuses
 from trendwell import schemas
 from trendwell.plans.jobs import table
 from trendwell.plans.store import TrendStore
 from trendwell.session import new_run_dir, prepare
-from trendwell.sinks.snapshots import read_snapshot_lines
+from trendwell.sinks.snapshots import SnapshotTarget, read_snapshot_lines
 from trendwell.sources.catalog import load_emoji_dictionary, read_emoji_catalog
 from trendwell.sources.landed import read_landed_stream
 from trendwell.sources.statuses import read_statuses_stream
@@ -24,10 +24,14 @@ from trendwell.streaming.collector import run, start_collector
 FILES_PER_BATCH = 2
 
 
+#: Output names of saved rankings, as the legacy collector began them.
+TARGETS = {"hashtag": "tw/hashtag-", "url": "tw/urltag-", "domain": "tw/domaintag-"}
+
+
 def _collector(spark: SparkSession, tables: str, base: bool = False,
-               snapshots: str | None = None) -> TrendStore:
+               snapshots: SnapshotTarget | None = None, **settings) -> TrendStore:
     prepare(spark)
-    store = TrendStore(spark, new_run_dir(spark, "store"))
+    store = TrendStore(spark, new_run_dir(spark, "store"), **settings)
     base_df = (spark.read.schema(schemas.BOARD_ENTRIES).parquet(table(tables, "board_entries"))
                if base else None)
     store.create(base_df)
@@ -36,44 +40,69 @@ def _collector(spark: SparkSession, tables: str, base: bool = False,
 
     def run_wave(landing: str) -> None:
         stream = read_statuses_stream(spark, landing, max_files_per_trigger=FILES_PER_BATCH)
-        run(start_collector(stream, store, dictionary, checkpoint, snapshot_dir=snapshots))
+        run(start_collector(stream, store, dictionary, checkpoint, snapshots=snapshots))
 
     replay_statuses(spark, tables, run_wave)
+    store.finish(snapshots)
     return store
 
 
 def collect_trends_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The collector over a stream: its leaderboards and counters at the end."""
     return _collector(spark, tables).board()
 
 
+def collect_trends_stream_compat(spark: SparkSession, tables: str) -> DataFrame:
+    """The collector over a stream under the legacy literal rules."""
+    return _collector(spark, tables, compat=True).board()
+
+
+def collect_trends_with_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+    """The collector without the host tracker, saving the rankings of two trackers; returns the lines saved.
+
+    A tracker that is off saves nothing, whatever its setting.
+    """
+    kinds = ("hashtag", "emoji", "url", "photo")
+    to = SnapshotTarget(new_run_dir(spark, "snapshots"), {k: x for k, x in TARGETS.items() if k in kinds})
+    _collector(spark, tables, snapshots=to, kinds=kinds)
+    return read_snapshot_lines(spark, to.path).select("target", "rank", "line")
+
+
 def stream_trends(spark: SparkSession, tables: str) -> DataFrame:
+    """The top five of every kind and second, published as each second is complete."""
     return _collector(spark, tables).top_k()
 
 
 def stream_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
+    """The leaderboards that the stream keeps."""
     return _collector(spark, tables).leaderboard()
 
 
 def stream_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """The seven counters that the stream keeps."""
     return _collector(spark, tables).totals()
 
 
 def stream_post_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """English posts per second, published as each second is complete."""
     return _collector(spark, tables).volume()
 
 
 def stream_publish_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """All counts per second, published as each second is complete."""
     return _collector(spark, tables).window_counts()
 
 
 def stream_merge_board_store(spark: SparkSession, tables: str) -> DataFrame:
+    """The collector over a stream, on top of an earlier store."""
     return _collector(spark, tables, base=True).board()
 
 
 def stream_window_snapshots(spark: SparkSession, tables: str) -> DataFrame:
-    folder = new_run_dir(spark, "snapshots")
-    _collector(spark, tables, snapshots=folder)
-    return read_snapshot_lines(spark, folder)
+    """The full ranking of every kind and second, saved as text as each second is complete."""
+    to = SnapshotTarget(new_run_dir(spark, "snapshots"))
+    _collector(spark, tables, snapshots=to)
+    return read_snapshot_lines(spark, to.path).drop("target")
 
 
 def stream_emoji_annotation(spark: SparkSession, tables: str) -> DataFrame:
