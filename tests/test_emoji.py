@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendwell.operators import mentions as m
 from trendwell.plans import trends as tr
 from trendwell.sources.catalog import (
-    emoji_dictionary, emoji_dictionary_rejects, load_emoji_dictionary,
+    emoji_dictionary, emoji_dictionary_rejects, load_emoji_dictionary, read_emoji_json,
 )
 
 from helpers import FIXTURE_CATALOG, catalog, statuses
@@ -91,3 +91,19 @@ def test_post_entities_arrays_never_null(spark, fixture_catalog):
     assert rows[2].hashtags == ["#a"] and rows[2].hosts == ["x.example"]
     assert rows[2].emoji == ["&BLACK-SCISSORS"]
     assert m.post_entities(df, dictionary).where(F.col("emoji").isNull()).count() == 0
+
+
+def test_json_file_is_read_past_bad_objects(spark, scratch):
+    """The file is made up for this test; places count all elements, whatever they are."""
+    with open(f"{scratch}/emoji.json", "w", encoding="utf-8") as file:
+        file.write("""[
+          {"name": "FIRST", "unified": "2702", "extra": {"name": "x"}},
+          {"unified":
+             "2764"},
+          7, null, "text", ["2615"],
+          {"name": 5, "unified": "26BD"}, {"unified": 2728, "name": "NUMBER"},
+          {"unified": "2615-fe0f", "name": "HOT \\u0041"}, {"unified": "2702", "name": "LAST"}
+        ]""")
+    catalog = read_emoji_json(spark, f"{scratch}/emoji.json")
+    assert catalog.count() == 10
+    assert {tuple(r) for r in emoji_dictionary(catalog).collect()} == {(0x2702, 9, "LAST", "&LAST"), (0x2615, 8, "HOT A", "&HOT-A")}

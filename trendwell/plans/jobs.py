@@ -218,6 +218,21 @@ def minute_trend_report(spark: SparkSession, tables: str) -> DataFrame:
     return tr.minute_trend_report(_statuses(spark, tables), _dictionary(spark, tables))
 
 
+def rising_entities(spark: SparkSession, tables: str) -> DataFrame:
+    """The five keys per kind and ten minutes that gained most over the ten minutes before."""
+    return tr.rising_entities(_statuses(spark, tables), _dictionary(spark, tables))
+
+
+def entity_reach(spark: SparkSession, tables: str) -> DataFrame:
+    """How many accounts and posts stand behind every key."""
+    return tr.entity_reach(_statuses(spark, tables), _dictionary(spark, tables))
+
+
+def repost_reach(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each reposted post spread."""
+    return tr.repost_reach(_statuses(spark, tables))
+
+
 def approx_distinct_keys_per_window(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct keys per minute and kind, from HLL sketches."""
     return tr.approx_distinct_keys_per_window(_statuses(spark, tables), _dictionary(spark, tables))

@@ -409,7 +409,34 @@ PUBLISH_WINDOW_COUNTS = WINDOWED_COUNTS
 
 LOAD_POSTS = """SELECT status_id AS post_id, timezone('UTC', received_at) AS ts, lang, text, user_id FROM statuses"""
 
+RISING_ENTITIES = _with(_ALL) + """, tens AS (
+  SELECT time_bucket(INTERVAL 10 MINUTE, received_at) AS window_start, kind, key, count(*)::BIGINT AS n FROM mentions GROUP BY ALL)
+SELECT t.window_start, t.window_start + INTERVAL 10 MINUTE AS window_end, t.kind,
+       (row_number() OVER (PARTITION BY t.window_start, t.kind ORDER BY t.n - coalesce(p.n, 0) DESC, t.key))::INTEGER AS rank,
+       t.key, t.n, coalesce(p.n, 0)::BIGINT AS previous_n
+FROM tens t LEFT JOIN tens p ON p.kind = t.kind AND p.key = t.key AND p.window_start + INTERVAL 10 MINUTE = t.window_start
+WHERE t.n > coalesce(p.n, 0)
+QUALIFY rank <= 5"""
+
+ENTITY_REACH = _with(_ALL) + """, authors AS (SELECT DISTINCT status_id, received_at, user_id FROM english)
+SELECT m.kind, m.key, count(DISTINCT a.user_id)::BIGINT AS accounts, count(DISTINCT m.status_id)::BIGINT AS posts,
+       (SELECT count(*) FROM mentions x WHERE x.kind = m.kind AND x.key = m.key)::BIGINT AS mentions
+FROM mentions m JOIN authors a USING (status_id, received_at)
+GROUP BY m.kind, m.key"""
+
+REPOST_REACH = _with(_ENGLISH) + f""", originals AS (
+  SELECT status_id, received_at, text FROM ({_STATUSES}) s
+  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at, text NULLS LAST) = 1)
+SELECT r.retweet_of AS reposted_id, count(DISTINCT r.status_id)::BIGINT AS reposts, count(DISTINCT r.user_id)::BIGINT AS accounts,
+       max(r.received_at) AS last_repost_at, any_value(o.received_at) AS received_at, any_value(o.text) AS text
+FROM english r LEFT JOIN originals o ON o.status_id = r.retweet_of
+WHERE r.retweet_of IS NOT NULL
+GROUP BY r.retweet_of"""
+
 BY_JOB = {
+    "rising_entities": RISING_ENTITIES,
+    "entity_reach": ENTITY_REACH,
+    "repost_reach": REPOST_REACH,
     "english_posts": ENGLISH_POSTS,
     "hashtag_mentions": HASHTAG_MENTIONS,
     "url_mentions": URL_MENTIONS,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendwell.functions.text import hosts, urls
+from trendwell.functions.time import window_end, window_start
 from trendwell.operators import mentions as m
 from trendwell.operators.filters import filter_language
 from trendwell.operators.windows import rank_counts, sliding_counts, windowed_counts
@@ -132,6 +133,53 @@ def minute_trend_report(statuses: DataFrame, dictionary: EmojiDictionary, k: int
                     "key", "n", "posts"))
 
 
+def rising_entities(statuses: DataFrame, dictionary: EmojiDictionary, seconds: int = 600, k: int = 5) -> DataFrame:
+    """Per window and kind: the ``k`` keys that gained most mentions over the window before.
+
+    Returns ``window_start, window_end, kind, rank, key, n, previous_n``.  Each mention counts for its own window and as
+    an earlier one for the next, so one grouping has both numbers and a key may be absent from any window.
+    """
+    start = window_start("received_at", seconds)
+    sides = F.array(F.struct(start.alias("window_start"), F.lit(1).alias("now"), F.lit(0).alias("before")),
+                    F.struct(window_end(start, seconds).alias("window_start"), F.lit(0).alias("now"), F.lit(1).alias("before")))
+    counts = (entity_mentions(statuses, dictionary).select("kind", "key", F.inline(sides))
+              .groupBy("window_start", "kind", "key").agg(F.sum("now").alias("n"), F.sum("before").alias("previous_n"))
+              .withColumn("growth", F.col("n") - F.col("previous_n")).where("growth > 0"))
+    return rank_counts(counts, k=k, n="growth").select(
+        "window_start", window_end("window_start", seconds).alias("window_end"), "kind", F.col("rank").cast("int").alias("rank"),
+        "key", "n", "previous_n")
+
+
+def entity_reach(statuses: DataFrame, dictionary: EmojiDictionary) -> DataFrame:
+    """How many accounts and posts mention each key, and how often: ``kind, key, accounts, posts, mentions``.
+
+    All are exact.  Spark first drops repeats per key and account or post, spread over the cluster by all of these
+    columns, so a key in a third of all posts is no task of its own.
+    """
+    mentions = m.all_entity_mentions(english(statuses), dictionary, keep=(m.ID, "user_id"))
+    return mentions.groupBy("kind", "key").agg(F.count_distinct("user_id").alias("accounts"), F.count_distinct(m.ID).alias("posts"),
+                                               F.count("*").alias("mentions"))
+
+
+def repost_reach(statuses: DataFrame) -> DataFrame:
+    """How far each reposted post spread, with the post itself if it is in the table.
+
+    Returns ``reposted_id, reposts, accounts, last_repost_at, received_at, text``.  Reposts are English posts; the original may be
+    in any language, and its earliest delivery counts.  Both sides have one row per post before they meet, and only
+    texts of reposted posts are shuffled.
+    """
+    reposts = (english(statuses).where("retweet_of is not null").groupBy(F.col("retweet_of").alias("reposted_id"))
+               .agg(F.count_distinct(m.ID).alias("reposts"), F.count_distinct("user_id").alias("accounts"),
+                    F.max("received_at").alias("last_repost_at")))
+    wanted = english(statuses).where("retweet_of is not null").select(F.col("retweet_of").alias(m.ID)).distinct()
+    # Between deliveries at the same time the smallest text counts, null last.
+    first = F.min(F.struct("received_at", F.col("text").isNull().alias("no_text"), "text")).alias("first")
+    originals = (statuses.select(m.ID, "received_at", "text").join(wanted, m.ID, "left_semi").groupBy(F.col(m.ID).alias("reposted_id"))
+                 .agg(first))
+    return reposts.join(originals, "reposted_id", "left").select(
+        "reposted_id", "reposts", "accounts", "last_repost_at", "first.received_at", "first.text")
+
+
 def approx_distinct_keys_per_window(statuses: DataFrame, dictionary: EmojiDictionary,
                                     seconds: int = 60, lg_k: int = 14) -> DataFrame:
     """Estimated distinct keys per window and kind, from mergeable HLL sketches.
@@ -141,7 +189,6 @@ def approx_distinct_keys_per_window(statuses: DataFrame, dictionary: EmojiDictio
     large ones have a relative standard error of about ``1.04 / 2**(lg_k/2)``
     (0.8% for the default), far inside a 5% bound.
     """
-    from trendwell.functions.time import window_start
     mentions = entity_mentions(statuses, dictionary)
     return (mentions.groupBy(window_start("received_at", seconds).alias("window_start"), "kind")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).cast("double")

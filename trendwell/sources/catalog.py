@@ -41,6 +41,20 @@ def read_emoji_catalog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.EMOJI_CATALOG).parquet(path)
 
 
+def read_emoji_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read an emoji JSON file as a catalog: ``entry_no, unified, name``.
+
+    The file is one array of objects, laid out in any way; ``entry_no`` is an object's place in it, from 0.  Other members
+    are ignored.  What is missing or no text is null, also for an element that is no object, so the dictionary
+    rejects that entry alone.
+    """
+    document = spark.read.text(path, wholetext=True)
+    entries = document.select(F.posexplode(F.from_json("value", "array<variant>")).alias("entry_no", "entry"))
+    member = lambda name: F.when(F.schema_of_variant(F.try_variant_get("entry", f"$.{name}", "variant")) == "STRING",
+                                 F.try_variant_get("entry", f"$.{name}", "string")).alias(name)
+    return entries.select("entry_no", member("unified"), member("name"))
+
+
 def _unit(unified: Column, compat: bool) -> Column:
     """The part of ``unified`` that names the entry's code point."""
     if compat:
