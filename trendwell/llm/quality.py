@@ -68,17 +68,18 @@ def learn_references(docs: DataFrame, common_words: int = COMMON_WORDS, language
     known = with_counts(docs.where("lang is not null").select("lang", "text"))
     size = len(CLASSES) + 2
     sums = [F.sum(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(size)]
-    totals = (known.groupBy("lang").agg(F.count("*").alias("texts"), F.sum(F.size("words")).alias("n"), *sums)
-              .where("n > 0").orderBy(F.desc("texts"), "lang").limit(languages).collect())
-    # Written once, for the common words of one language are looked up in all others.
-    counts = saved(known.select("lang", F.explode("words").alias("word")).where(F.col("word").rlike(r"^\p{L}+$"))
-                   .groupBy("lang", "word").agg(F.count("*").alias("n"))
-                   .where(F.col("lang").isin([r["lang"] for r in totals])), "word-counts")
+    totals = known.groupBy("lang").agg(F.count("*").alias("texts"), *sums).orderBy(F.desc("texts"), "lang").limit(languages).collect()
+    # Written once, for the common words of one language are looked up in all others.  What is no word of letters counts as null.
+    word = F.when(F.col("word").rlike(r"^\p{L}+$"), F.col("word")).alias("word")
+    counts = saved(known.where(F.col("lang").isin([r["lang"] for r in totals])).select("lang", F.explode("words").alias("word"))
+                   .select("lang", word).groupBy("lang", "word").agg(F.count("*").alias("n")), "word-counts")
+    words = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    common = counts.withColumn("place", place).where(F.col("place") <= common_words).select("word").distinct()
+    common = (counts.where("word is not null").withColumn("place", place).where(F.col("place") <= common_words)
+              .select("word").distinct())
     listed = counts.join(F.broadcast(common), "word").collect()
     return [Reference(r["lang"], tuple(r[f"c{i}"] / sum(r[f"c{j}"] for j in range(size)) for i in range(size)),
-                      {w["word"]: w["n"] / r["n"] for w in listed if w["lang"] == r["lang"]}) for r in totals]
+                      {w["word"]: w["n"] / words[r["lang"]] for w in listed if w["lang"] == r["lang"]}) for r in totals if r["lang"] in words]
 
 
 def _doubled(windows: Column, width: int) -> Column:
