@@ -7,6 +7,9 @@ import contextlib
 import io
 
 from trendwell.plans import jobs
+from trendwell.plans.trends import compat_mentions
+from trendwell.sources.catalog import load_emoji_dictionary, read_emoji_catalog
+from trendwell.sources.statuses import read_statuses
 
 from conftest import tables
 
@@ -42,3 +45,15 @@ def test_no_python_anywhere(spark):
                 jobs.counter_increments_compat, jobs.ingest_landed_posts):
         plan = _plan(job(spark, t))
         assert "EvalPython" not in plan and "InPandas" not in plan
+
+
+def _literal_mentions(spark, **options) -> str:
+    folder = tables("sf0.001")
+    dictionary = load_emoji_dictionary(read_emoji_catalog(spark, f"{folder}/emoji_catalog.parquet"), compat=True)
+    return _plan(compat_mentions(read_statuses(spark, f"{folder}/statuses.parquet"), dictionary, **options))
+
+
+def test_literal_leaderboard_shuffles_counts_only(spark):
+    plan = _plan(jobs.leaderboard_compat(spark, tables("sf0.001")))
+    shuffled = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]
+    assert shuffled and all("key" in line or "kind" in line for line in shuffled)
