@@ -57,3 +57,7 @@ def test_literal_leaderboard_shuffles_counts_only(spark):
     plan = _plan(jobs.leaderboard_compat(spark, tables("sf0.001")))
     shuffled = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]
     assert shuffled and all("key" in line or "kind" in line for line in shuffled)
+
+
+def test_literal_mentions_with_posts_need_no_shuffle(spark):
+    assert "Exchange" not in _literal_mentions(spark, with_post=True)
