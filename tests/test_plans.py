@@ -61,3 +61,7 @@ def test_literal_leaderboard_shuffles_counts_only(spark):
 
 def test_literal_mentions_with_posts_need_no_shuffle(spark):
     assert "Exchange" not in _literal_mentions(spark, with_post=True)
+
+
+def test_literal_mentions_of_one_kind_need_no_shuffle(spark):
+    assert "Exchange" not in _literal_mentions(spark, kinds=("emoji",), with_post=True)
