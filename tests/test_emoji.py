@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from trendwell.operators import mentions as m
 from trendwell.plans import trends as tr
 from trendwell.sources.catalog import (
+    BROADCAST_MAX_ROWS,
     emoji_dictionary, emoji_dictionary_rejects, load_emoji_dictionary, read_emoji_json,
 )
 
@@ -107,3 +110,13 @@ def test_json_file_is_read_past_bad_objects(spark, scratch):
     catalog = read_emoji_json(spark, f"{scratch}/emoji.json")
     assert catalog.count() == 10
     assert {tuple(r) for r in emoji_dictionary(catalog).collect()} == {(0x2702, 9, "LAST", "&LAST"), (0x2615, 8, "HOT A", "&HOT-A")}
+
+
+def test_labels_are_equal_with_a_large_dictionary(spark):
+    posts = statuses(spark, [(0, "en", "\u2702 a \U0001F60B#\u2764\u2702 \u2603"), (1, "en", None), (2, "en", "1 #x")])
+    for compat in (False, True):
+        dictionary = load_emoji_dictionary(catalog(spark, FIXTURE_CATALOG), compat)
+        labels = [sorted(m.emoji_labels(posts, d, ("status_id",)).collect())
+                  for d in (dictionary, replace(dictionary, rows=BROADCAST_MAX_ROWS + 1))]
+        assert labels[0] == labels[1]
+        assert [len(row["emoji"]) for row in labels[0]] == ([4, 0, 1] if compat else [4, 0, 0])

@@ -6,6 +6,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from trendwell.operators.windows import windowed_counts
 from trendwell.plans import jobs
 from trendwell.plans.trends import compat_mentions
 from trendwell.sources.catalog import load_emoji_dictionary, read_emoji_catalog
@@ -65,3 +66,10 @@ def test_literal_mentions_with_posts_need_no_shuffle(spark):
 
 def test_literal_mentions_of_one_kind_need_no_shuffle(spark):
     assert "Exchange" not in _literal_mentions(spark, kinds=("emoji",), with_post=True)
+
+
+def test_literal_counts_of_every_key_need_one_shuffle(spark):
+    folder = tables("sf0.001")
+    dictionary = load_emoji_dictionary(read_emoji_catalog(spark, f"{folder}/emoji_catalog.parquet"), compat=True)
+    mentions = compat_mentions(read_statuses(spark, f"{folder}/statuses.parquet"), dictionary)
+    assert _plan(windowed_counts(mentions)).count("Arguments: hashpartitioning") == 1
