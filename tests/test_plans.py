@@ -6,6 +6,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from trendwell.operators.mentions import post_entities
 from trendwell.operators.windows import windowed_counts
 from trendwell.plans import jobs
 from trendwell.plans.trends import compat_mentions
@@ -73,3 +74,9 @@ def test_literal_counts_of_every_key_need_one_shuffle(spark):
     dictionary = load_emoji_dictionary(read_emoji_catalog(spark, f"{folder}/emoji_catalog.parquet"), compat=True)
     mentions = compat_mentions(read_statuses(spark, f"{folder}/statuses.parquet"), dictionary)
     assert _plan(windowed_counts(mentions)).count("Arguments: hashpartitioning") == 1
+
+
+def test_post_entities_need_no_shuffle(spark):
+    folder = tables("sf0.001")
+    dictionary = load_emoji_dictionary(read_emoji_catalog(spark, f"{folder}/emoji_catalog.parquet"))
+    assert "Exchange" not in _plan(post_entities(read_statuses(spark, f"{folder}/statuses.parquet"), dictionary))
