@@ -9,6 +9,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from trendwell.llm import near_duplicates as near
 from trendwell.llm.contamination import contamination
 from trendwell.llm.language import identify_language, learn_languages
 from trendwell.llm.licenses import find_licenses
@@ -187,6 +188,27 @@ def test_near_copies_share_a_class(spark):
     assert {tuple(r) for r in near_duplicates(spark.createDataFrame(rows, DOCS)).collect()} == {(5, 3), (3, 3), (9, 3), (4, 4), (6, 6), (7, 7)}
 
 
+def test_texts_stay_in_place_when_few_share_a_band(spark, monkeypatch):
+    plans = []
+
+    def collect(texts):
+        plans.append(texts._jdf.queryExecution().toString())
+        return shingle_sets(texts)
+
+    shingle_sets = near._shingle_sets
+    monkeypatch.setattr(near, "_shingle_sets", collect)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with tables that are too large for Spark to send them around unasked.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        words = [f"word{i}" for i in range(200)]
+        rows = [(1, " ".join(words)), (2, " ".join([*words[:100], "other", *words[101:]])), (3, "quite another text")]
+        assert {tuple(r) for r in near_duplicates(spark.createDataFrame(rows, DOCS)).collect()} == {(1, 1), (2, 1), (3, 3)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 1 and "hashpartitioning" not in plans[0]
+
+
 def test_classes_of_many_near_copies_equal_brute_force(spark):
     """Copies of copies, and texts with a long passage in common: some reach others only through a third."""
     pick = random.Random(4)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trendwell.llm import hashing
 from trendwell.llm.graphs import components
-from trendwell.llm.tables import map_texts, saved
+from trendwell.llm.tables import map_texts, only, saved
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -197,8 +197,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     # The original of many copies shares more bands with them than they do with each other, so it goes first.
     company = groups.groupBy("node").agg(F.sum("n").alias("company"))
     groups = saved(groups.join(company, "node").select("band", "node", "company", F.col("node").alias("label")), "groups")
-    nodes = groups.select("node").distinct()
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node", "left_semi")
+    texts = only(docs.select(F.col("doc_id").alias("node"), "text"), groups, "node")
     sets = saved(_shingle_sets(texts), "shingles")
 
     links, waiting, firsts = None, groups, []
