@@ -119,6 +119,21 @@ def test_key_that_breaks_into_well_formed_lines_leaves_out_its_output(spark, scr
     assert [r["key"] for r in back.collect()] == ["#d"]
 
 
+def test_text_outputs_are_dealt_evenly_and_keep_their_order(spark, scratch, monkeypatch):
+    """One kind has most of the lines and another most of the outputs; the keys are made up for this test."""
+    monkeypatch.setattr(snap, "OUTPUTS_PER_TASK", 50)
+    monkeypatch.setattr(snap, "LINES_PER_PART", 1000)
+    lines = spark.sql("""SELECT 'url' AS kind, timestamp_seconds(0) AS window_start, CAST(id + 1 AS INT) AS rank, concat('(1,', id, ')') AS line FROM range(3500)
+                         UNION ALL SELECT 'photo', timestamp_seconds(id), 1, '(1,p)' FROM range(400)""")
+    path = os.path.join(scratch, "dealt")
+    snap.write_lines(lines, path)
+    written = spark.read.text(path).select("kind", "window", "value", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task"))
+    outputs = written.select("kind", "window", "task").distinct().groupBy("task").count().collect()
+    assert sum(r["count"] for r in outputs) == 404 and max(r["count"] for r in outputs) <= 100
+    back = snap.read_snapshots(spark, path).where("kind = 'url'").orderBy("rank").collect()
+    assert [r["line"] for r in back] == [f"(1,{i})" for i in range(3500)]
+
+
 def _posts(spark, *seconds):
     """Posts made up for these tests, one per second given, each with one of two hashtags."""
     return statuses(spark, [(s, "en", f"#tag{s % 2}") for s in seconds])
